@@ -10,10 +10,16 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "fleetkit.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_CONF = "fleetkit.local.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "fleetkit") -> SparkSession:
-    """A local session with the settings the jobs are written for (UTC, AQE, Arrow, no UI)."""
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "fleetkit",
+                  checkpoint: str | None = None) -> SparkSession:
+    """A local session with the settings the jobs are written for (UTC, AQE, Arrow, no UI).
+
+    ``checkpoint`` names the checkpoint folder (``spark.checkpoint.dir``);
+    it can only be given when the session is first built.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -28,6 +34,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if checkpoint:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -43,13 +51,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the setting must be present (it names shared storage). Only a
     local session without it gets a fresh private folder of its own.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_CHECKPOINT_CONF, None)
     if not path:
         if not _is_local(spark):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="fleetkit-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -183,3 +183,84 @@ def run_ingest_orders(spark: SparkSession, src: str, out: str) -> DataFrame:
     overwrite_partitions(clean, os.path.join(out, "orders"), ["delivery_date"])
     overwrite(quarantine, os.path.join(out, "orders_quarantine"))
     return clean
+
+
+# ------------------------------------------------------- query entry points
+def _out(spark: SparkSession, out: str | None) -> str:
+    from fleetkit.session import warehouse_dir
+
+    return out or warehouse_dir(spark)
+
+
+def ingest_depots(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Clean depots (default hours, flattened point), written to ``<out>/depots``."""
+    return run_ingest_depots(spark, src, _out(spark, out))
+
+
+def ingest_customers(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Clean customers inside the service area; the rest written to a quarantine table."""
+    return run_ingest_customers(spark, src, _out(spark, out))
+
+
+def ingest_vehicles(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Clean vehicles of known depots; vehicles of unknown depots quarantined."""
+    return run_ingest_vehicles(spark, src, _out(spark, out))
+
+
+def ingest_zones(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Zones with closed rings and bounding boxes; zones without a usable polygon quarantined."""
+    return run_ingest_zones(spark, src, _out(spark, out))
+
+
+def ingest_orders(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Distinct valid orders written by delivery date; invalid ones quarantined with their rule names."""
+    return run_ingest_orders(spark, src, _out(spark, out))
+
+
+INGEST_DEPOTS_SQL = """
+SELECT depot_id, depot_name, city, address, location.lon AS lon, location.lat AS lat, capacity_m3, vehicle_slots,
+       coalesce(operating_open, 600) AS operating_open, coalesce(operating_close, 2000) AS operating_close,
+       depot_meta, created_at
+FROM fleet_depots
+"""
+
+INGEST_CUSTOMERS_SQL = """
+SELECT customer_id, trim(customer_name) AS customer_name,
+       upper(regexp_replace(trim(neighborhood), '\\s+', ' ', 'g')) AS neighborhood, city, address,
+       location.lon AS lon, location.lat AS lat,
+       coalesce(time_window_open, 800) AS time_window_open, coalesce(time_window_close, 1700) AS time_window_close,
+       coalesce(service_minutes, 15) AS service_minutes, coalesce(priority, 3) AS priority, contact_phone, created_at
+FROM fleet_customers
+WHERE location.lon BETWEEN -88.50 AND -87.30 AND location.lat BETWEEN 41.60 AND 42.20
+"""
+
+INGEST_VEHICLES_SQL = """
+SELECT vehicle_id, depot_id, vehicle_code, vehicle_type, max_payload_kg, max_volume_m3, upper(trim(fuel_type)) AS fuel_type,
+       fuel_cost_per_km, emissions_kg_per_km, current_location, coalesce(upper(trim(status)), 'AVAILABLE') AS status,
+       last_updated, vehicle_meta
+FROM fleet_vehicles WHERE depot_id IN (SELECT depot_id FROM fleet_depots)
+"""
+
+INGEST_ZONES_SQL = """
+WITH z AS (
+  SELECT *, CASE WHEN zone_boundary[len(zone_boundary)] <> zone_boundary[1]
+                 THEN list_append(zone_boundary, zone_boundary[1]) ELSE zone_boundary END AS ring
+  FROM fleet_traffic_zones
+  WHERE zone_boundary IS NOT NULL AND len(list_distinct(zone_boundary)) >= 3)
+SELECT zone_id, trim(zone_name) AS zone_name, upper(trim(zone_type)) AS zone_type, ring,
+       list_min(list_transform(ring, lambda p: p.lon)) AS min_lon, list_max(list_transform(ring, lambda p: p.lon)) AS max_lon,
+       list_min(list_transform(ring, lambda p: p.lat)) AS min_lat, list_max(list_transform(ring, lambda p: p.lat)) AS max_lat,
+       coalesce(peak_am_factor, 1.00) AS peak_am_factor, coalesce(peak_pm_factor, 1.00) AS peak_pm_factor,
+       coalesce(avg_speed_kmh, 40.00) AS avg_speed_kmh, zone_notes
+FROM z
+"""
+
+INGEST_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM fleet_orders)
+SELECT order_id, customer_id, depot_id, order_ref, order_date, delivery_date, weight_kg, volume_m3,
+       coalesce(priority, 3) AS priority, coalesce(upper(trim(status)), 'PENDING') AS status, delivery_notes, order_meta
+FROM o
+WHERE customer_id IN (SELECT customer_id FROM fleet_customers)
+  AND depot_id IN (SELECT depot_id FROM fleet_depots)
+  AND weight_kg > 0 AND (order_date IS NULL OR order_date <= delivery_date)
+"""
