@@ -111,7 +111,8 @@ def k_nearest(
 
     Returns point_key + [rank, site_key, distance_km] for every point with
     both coordinates. Level L joins each unresolved point to the sites in
-    the 3x3 grid cells around it (cell size grows by ``growth`` per level).
+    the 3x3 grid cells around it (cell size grows by ``growth`` per level up
+    to the extent of the sites, then jumps to the whole globe).
     A point is resolved once it has min(k, #sites) candidates and its k-th
     distance is below the guaranteed radius of the neighbourhood, so no site
     outside could be closer. The last level covers the whole globe. Each
@@ -134,12 +135,21 @@ def k_nearest(
     need = min(k, n_sites)
     area = max((ext["w"] or 0.0) * (ext["h"] or 0.0), 1e-8)
     cell = min(max(math.sqrt(area / n_sites), 1e-4), 180.0)
+    # Cell sizes per level: geometric growth up to the extent of the sites
+    # (where the 3x3 neighbourhood of any point inside it holds every
+    # site), then the whole globe for points far outside.
+    extent = max(ext["w"] or 0.0, ext["h"] or 0.0, cell)
+    levels = [cell]
+    while levels[-1] < extent and levels[-1] < 180.0:
+        levels.append(min(levels[-1] * growth, extent, 180.0))
+    if levels[-1] < 180.0:
+        levels.append(180.0)
     checkpoint_dir(spark)
 
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     pending = pts
     results: list[DataFrame] = []
-    while True:
+    for cell in levels:
         final = cell >= 180.0
         cand = (
             pending.withColumn("_cx", F.explode(F.transform(offsets, lambda o: _cell(lon, cell) + o)))
@@ -162,7 +172,6 @@ def k_nearest(
         pending = pending.join(done.select(*point_key).distinct(), point_key, "left_anti").checkpoint()
         if pending.isEmpty():
             break
-        cell = min(cell * growth, 180.0) if cell * growth < 180.0 else 180.0
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
