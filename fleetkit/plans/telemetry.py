@@ -185,8 +185,13 @@ FROM pings GROUP BY 1
 
 def status_counts_hourly(spark: SparkSession, src: str) -> DataFrame:
     """Tumbling one-hour windows per normalised status: pings, device alerts, distinct vehicles."""
+    return hourly_counts_of(FleetTables(spark, src).telemetry)
+
+
+def hourly_counts_of(telemetry: DataFrame) -> DataFrame:
+    """Per UTC hour and normalised status of the distinct pings: pings, device alerts, distinct vehicles."""
     return (
-        distinct_pings(FleetTables(spark, src).telemetry)
+        distinct_pings(telemetry)
         .groupBy(F.date_trunc("hour", "recorded_at").alias("window_start"), norm_code("status").alias("status"))
         .agg(F.count("*").alias("pings"), F.count("alert_code").alias("alerts"),
              F.countDistinct("vehicle_id").alias("vehicles"))

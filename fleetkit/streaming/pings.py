@@ -41,7 +41,7 @@ from fleetkit.functions.geo import strictly_inside
 from fleetkit.functions.text import norm_code
 from fleetkit.operators.spatial import _cell, polygon_cells
 from fleetkit.plans.sqltext import PINGS_CTE, ZONES_CTE, inside
-from fleetkit.plans.telemetry import PING_COLUMNS, PING_FIELDS, classify_alerts, split_pings
+from fleetkit.plans.telemetry import PING_COLUMNS, PING_FIELDS, classify_alerts, hourly_counts_of, split_pings
 from fleetkit.sources.ingest import split_zones
 from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite, table_exists
@@ -180,16 +180,6 @@ def hourly_status_stream(pings: DataFrame, lateness: str = LATENESS) -> DataFram
     ).select(F.col("window.start").alias("window_start"), "status", "pings", "alerts", "vehicles")
 
 
-def hourly_counts(pings: DataFrame) -> DataFrame:
-    """The same counts over a bounded set of pings (batch)."""
-    return (
-        pings.dropDuplicates(["telemetry_id"])
-        .groupBy(F.date_trunc("hour", "recorded_at").alias("window_start"), norm_code("status").alias("status"))
-        .agg(F.count(F.lit(1)).alias("pings"), F.count("alert_code").alias("alerts"),
-             F.countDistinct("vehicle_id").alias("vehicles"))
-    )
-
-
 def start_hourly_status(spark: SparkSession, src: str, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     w = (
@@ -215,7 +205,7 @@ def close_hourly_windows(spark: SparkSession, src: str, out: str) -> str:
         last = closed.agg(F.max("window_start")).first()[0]
         if last is not None:
             feed = feed.filter(F.col("recorded_at") >= F.lit(last + dt.timedelta(hours=1)))
-    tail = hourly_counts(feed)
+    tail = hourly_counts_of(feed)
     if closed is not None:
         tail = tail.join(closed.select("window_start", "status"), ["window_start", "status"], "left_anti")
     return overwrite(tail.select(*HOURLY_COLUMNS), os.path.join(out, "hourly_open"))
