@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` with ``df``."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
-    """Replace only the partitions present in ``df``; others stay as they are.
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows grouped by the partition columns before a partitioned write, so
+    each task writes few partition folders. ``rebalance`` lets adaptive
+    execution split a hot partition value over several tasks and merge small
+    ones, so one busy day neither lands in one task nor leaves many tiny files."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
 
-    Rows are clustered by the partition columns first so that each task
-    writes few partition folders.
-    """
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    """Replace only the partitions present in ``df``; others stay as they are."""
     (
-        df.repartition(*partition_by)
+        clustered(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -33,7 +37,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    w = df.write.mode("append")
+    w = clustered(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -29,9 +29,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +49,10 @@ from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite, table_exists
 from fleetkit.streaming.common import append_new, run_to_end, stream_home, table_stream
 
+# The geofence state function runs in Python workers; ship its code with the
+# task so that executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED = "fleet_telemetry"
 LATENESS = "4 days"
 MAX_CBD_CELLS = 200_000   # grid cells of the CBD zones broadcast to the geofence join
