@@ -19,6 +19,7 @@ The rows of the order table enter as events with a key below every change.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from fleetkit.plans.documents import distinct_changes, parse_change_doc
 from fleetkit.session import warehouse_dir
 from fleetkit.sources.ingest import ORDER_COLUMNS, distinct_orders
 from fleetkit.sources.tables import ORDERS, FleetTables
-from fleetkit.sources.writers import append, overwrite, table_exists
+from fleetkit.sources.writers import append, append_new, overwrite, table_exists
 
 # Columns an upsert may set, and the order-table type each is stored as.
 UPDATABLE = {
@@ -122,12 +123,26 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return visible_orders(fold(order_events(orders).unionByName(events)))
 
 
-def order_changes_merge(spark: SparkSession, src: str) -> DataFrame:
-    """The order snapshot after applying the whole change feed to the order extract."""
+def merged_orders(spark: SparkSession, src: str) -> DataFrame:
+    """The order snapshot after applying the whole change feed to the order extract (no writes)."""
     t = FleetTables(spark, src)
     return merge_changes(t.orders, t.order_changes)
 
 
+def order_changes_merge(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Apply the change feed to the orders of ``src``, write the snapshot, state,
+    rejected changes and applied-change log, and return the snapshot.
+
+    State lives in a folder of its own per source, so a rerun over the same
+    source re-applies the feed to its own state (a no-op) and two sources
+    never mix.
+    """
+    tag = hashlib.sha1(src.encode()).hexdigest()[:10]
+    home = os.path.join(out or warehouse_dir(spark), "order_changes", tag)
+    t = FleetTables(spark, src)
+    return apply_change_batch(spark, t.order_changes, home, orders=t.orders)
+
+
 def apply_change_batch(spark: SparkSession, changes: DataFrame, out: str, orders: DataFrame | None = None) -> DataFrame:
     """Apply one batch of changes to the state kept under ``out`` and rewrite the snapshot.
 
@@ -150,18 +165,13 @@ def apply_change_batch(spark: SparkSession, changes: DataFrame, out: str, orders
     state = spark.read.parquet(staged)
     overwrite(state, state_path)
     merged = overwrite(visible_orders(spark.read.parquet(state_path)), os.path.join(out, "orders_merged"))
-    append(rejected, os.path.join(out, "order_changes_rejected"))
+    append_new(spark, rejected, os.path.join(out, "order_changes_rejected"), ["change_id"], [])
     applied = events.agg(F.max(F.greatest("deleted_k", "written_k")).alias("last_applied"),
                          F.current_timestamp().alias("applied_at"))
     append(applied, os.path.join(out, "order_changes_applied"))
     return spark.read.parquet(merged)
 
 
-def run_order_changes_merge(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
-    t = FleetTables(spark, src)
-    return apply_change_batch(spark, t.order_changes, out or warehouse_dir(spark), orders=t.orders)
-
-
 def _json_num(field: str, type_name: str) -> str:
     return f"CAST(round(CAST(doc->>'$.{field}' AS DECIMAL(38,10)), {type_name.rstrip(')').split(',')[1]}) AS {type_name.upper()})"
 

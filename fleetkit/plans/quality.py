@@ -65,14 +65,10 @@ def violations(t: FleetTables) -> DataFrame:
     return out.distinct()
 
 
-def dq_violations(spark: SparkSession, src: str) -> DataFrame:
-    """Every (table, key, rule) broken by a row of the fleet input tables."""
-    return violations(FleetTables(spark, src))
-
-
-def run_dq_violations(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
-    """Write the violations table to ``<out>/dq_violations`` and log counts per table and rule."""
-    path = overwrite(dq_violations(spark, src), os.path.join(out or warehouse_dir(spark), "dq_violations"))
+def dq_violations(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Every (table, key, rule) broken by a row of the fleet input tables, written to
+    ``<out>/dq_violations``; counts per table and rule go to the job log."""
+    path = overwrite(violations(FleetTables(spark, src)), os.path.join(out or warehouse_dir(spark), "dq_violations"))
     written = spark.read.parquet(path)
     # One row per (table, rule): a dozen rows at most, whatever the data size.
     for r in written.groupBy("table_name", "rule").count().orderBy("table_name", "rule").collect():

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -55,3 +56,31 @@ def table_exists(path: str) -> bool:
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str]) -> int:
+    """Append the rows whose key is not yet in the table at ``path``; return how many were appended.
+
+    The check reads only the partitions the rows fall in, and only the key
+    columns, so a rerun of a micro-batch after a failure appends nothing twice.
+    """
+    rows = rows.persist()
+    try:
+        new = rows
+        if table_exists(path):
+            existing = spark.read.parquet(path)
+            if partition_by:
+                # Partition values present in the rows (e.g. the days of one micro-batch): a short list.
+                parts = [r[0] for r in rows.select(partition_by[0]).distinct().collect()]
+                existing = existing.filter(F.col(partition_by[0]).isin(parts))
+            new = rows.join(existing.select(*partition_by, *key).distinct(), [*partition_by, *key], "left_anti")
+        new = new.persist()
+        try:
+            count = new.count()
+            if count:
+                append(new, path, partition_by)
+        finally:
+            new.unpersist()
+    finally:
+        rows.unpersist()
+    return count

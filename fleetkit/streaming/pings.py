@@ -46,8 +46,8 @@ from fleetkit.plans.sqltext import PINGS_CTE, ZONES_CTE, inside
 from fleetkit.plans.telemetry import PING_COLUMNS, PING_FIELDS, classify_alerts, hourly_counts_of, split_pings
 from fleetkit.sources.ingest import split_zones
 from fleetkit.sources.tables import FleetTables
-from fleetkit.sources.writers import overwrite, table_exists
-from fleetkit.streaming.common import append_new, run_to_end, stream_home, table_stream
+from fleetkit.sources.writers import append_new, overwrite, table_exists
+from fleetkit.streaming.common import run_to_end, stream_home, table_stream
 
 # The geofence state function runs in Python workers; ship its code with the
 # task so that executors need no installed copy of this package.

@@ -17,6 +17,7 @@ from fleetkit.sources.tables import FleetTables
 def test_merge_matches_sql(spark, folder):
     src = os.path.join(data_root(), folder)
     actual = C.order_changes_merge(spark, src).toPandas()
+    assert_same(C.merged_orders(spark, src).toPandas(), actual, ["order_id"])
     expected = duck_for(src).execute(C.ORDER_CHANGES_MERGE_SQL).df()
     assert_same(actual, expected, ["order_id"])
 
@@ -29,7 +30,7 @@ def test_batches_and_reruns_give_the_same_snapshot(spark, tmp_path):
     for p in [parts[2], parts[0], parts[1], parts[0]]:
         C.apply_change_batch(spark, p.cache(), out, orders=t.orders)
     batched = spark.read.parquet(os.path.join(out, "orders_merged")).toPandas()
-    whole = C.order_changes_merge(spark, src).toPandas()
+    whole = C.merged_orders(spark, src).toPandas()
     assert_same(batched, whole, ["order_id"])
     rejected = spark.read.parquet(os.path.join(out, "order_changes_rejected"))
     assert set(r["reason"] for r in rejected.select("reason").distinct().collect()) <= {
