@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkit.plans import documents, optimize, quality, reports, spatial, telemetry
-from fleetkit.session import warehouse_dir
+from fleetkit.session import apply_scale_settings, warehouse_dir
 from fleetkit.sources import ingest
 from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite, overwrite_partitions
@@ -119,6 +119,13 @@ def run_daily(spark: SparkSession, src: str, out: str | None = None, start: dt.d
 
 
 def full_daily_run(spark: SparkSession, src: str, out: str | None = None, start: dt.date | None = None,
-                   end: dt.date | None = None) -> DataFrame:
-    """The whole daily batch over ``src`` for the given delivery dates (default: all); returns its summary."""
+                   end: dt.date | None = None, size_session: bool = True) -> DataFrame:
+    """The whole daily batch over ``src`` for the given delivery dates (default: all); returns its summary.
+
+    As the batch's entry point it first sizes the session for the input
+    (``apply_scale_settings``: split size, shuffle width, adaptive skew
+    handling), unless ``size_session`` is false.
+    """
+    if size_session:
+        apply_scale_settings(spark, src)
     return run_daily(spark, src, out, start, end)

@@ -70,3 +70,40 @@ def warehouse_dir(spark: SparkSession) -> str:
         path = os.path.join(checkpoint_dir(spark), "warehouse")
         spark.conf.set(WAREHOUSE_CONF, path)
     return path
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings that keep tasks near ``target_partition_bytes`` for an input of
+    ``input_bytes`` on ``cores`` executor cores.
+
+    Scans split files at the target size; the initial shuffle width covers
+    the input at that size (at least three waves of tasks) and adaptive
+    execution then coalesces small partitions toward the same advisory size
+    and splits skewed join partitions (a partition five times the median and
+    above four times the target counts as skewed).
+    """
+    shuffle = max(cores * 3, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 4),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, root: str, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Size the session for the tables under ``root`` (their total bytes, read
+    from the file system) and the cores the cluster has; returns what was set."""
+    sc = spark.sparkContext
+    jroot = sc._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jroot.getFileSystem(sc._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(jroot).getLength()
+    settings = scale_settings(int(size), sc.defaultParallelism, target_partition_bytes)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

@@ -35,3 +35,12 @@ def test_failing_step_publishes_nothing(spark, tmp_path):
     with pytest.raises(RuntimeError):
         R.run_daily(spark, src, out, START, END, steps=[*steps, ("report", "broken", None, broken)])
     assert not os.path.exists(os.path.join(out, "depots"))
+
+
+def test_scale_settings_grow_with_input():
+    from fleetkit.session import scale_settings
+
+    small = scale_settings(10 << 20, cores=8)
+    big = scale_settings(100 << 40, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
