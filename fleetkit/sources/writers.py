@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +59,47 @@ def table_exists(path: str) -> bool:
     return fs.exists(jpath)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str]) -> int:
+MAX_RANGES = 64   # ranges in one pushed-down predicate; closer ranges are merged beyond this
+
+
+def _hour_ranges(rows: DataFrame, col: str, max_ranges: int = MAX_RANGES):
+    """Predicate covering the clock hours of ``col`` present in ``rows``, for
+    Parquet row-group skipping. Adjacent hours form one range; beyond
+    ``max_ranges`` the ranges with the smallest gaps between them are merged
+    (the predicate then covers a little more, never less)."""
+    hours = sorted(r[0] for r in rows.select(F.date_trunc("hour", col)).distinct().collect() if r[0] is not None)
+    ranges: list[list] = []
+    for h in hours:
+        if ranges and h <= ranges[-1][1]:
+            ranges[-1][1] = h + dt.timedelta(hours=1)
+        else:
+            ranges.append([h, h + dt.timedelta(hours=1)])
+    if len(ranges) > max_ranges:
+        gaps = sorted(range(len(ranges) - 1), key=lambda i: ranges[i + 1][0] - ranges[i][1])
+        join_after = set(gaps[: len(ranges) - max_ranges])
+        merged = [list(ranges[0])]
+        for i in range(1, len(ranges)):
+            if i - 1 in join_after:
+                merged[-1][1] = ranges[i][1]
+            else:
+                merged.append(list(ranges[i]))
+        ranges = merged
+    terms = [(F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi)) for lo, hi in ranges] or [F.lit(False)]
+    while len(terms) > 1:  # balanced OR tree
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str],
+               cluster_by: str | None = None) -> int:
     """Append the rows whose key is not yet in the table at ``path``; return how many were appended.
 
-    The check reads only the partitions the rows fall in, and only the key
-    columns, so a rerun of a micro-batch after a failure appends nothing twice.
+    The check reads only the key columns of the partitions the rows fall in,
+    so a rerun of a micro-batch after a failure appends nothing twice. With
+    ``cluster_by`` (a timestamp that a repeated row carries unchanged), the
+    check further reads only the clock hours of that column present in the
+    rows, and appended files are sorted by it, so Parquet statistics skip
+    the rest of each partition.
     """
     rows = rows.persist()
     try:
@@ -73,12 +110,18 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                 # Partition values present in the rows (e.g. the days of one micro-batch): a short list.
                 parts = [r[0] for r in rows.select(partition_by[0]).distinct().collect()]
                 existing = existing.filter(F.col(partition_by[0]).isin(parts))
+            if cluster_by:
+                existing = existing.filter(_hour_ranges(rows, cluster_by))
             new = rows.join(existing.select(*partition_by, *key).distinct(), [*partition_by, *key], "left_anti")
         new = new.persist()
         try:
             count = new.count()
             if count:
-                append(new, path, partition_by)
+                out = clustered(new, partition_by)
+                if cluster_by:
+                    out = out.sortWithinPartitions(*partition_by, cluster_by)
+                (out.write.mode("append").partitionBy(*partition_by) if partition_by
+                 else out.write.mode("append")).parquet(path)
         finally:
             new.unpersist()
     finally:

@@ -5,8 +5,9 @@ keeps its progress in a checkpoint under ``spark.checkpoint.dir`` and can be
 stopped and restarted at any point without losing or doubling rows:
 
 * ``ingest``: each micro-batch is split into clean and quarantined pings and
-  appended to day-partitioned tables; a key check against the days the batch
-  touches drops resent pings (however late) and makes a replayed batch a no-op.
+  appended to day-partitioned tables; a key check against the recorded hours
+  the batch touches (a resent ping keeps its recorded_at) drops resent pings
+  however late and makes a replayed batch a no-op.
 * ``latest state``: a streaming ``max(struct(recorded_at, telemetry_id, ...))``
   per vehicle; Spark keeps one state row per vehicle and the state table is
   rewritten from it every trigger.
@@ -64,8 +65,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, vehicles:
     batch = batch.persist()
     try:
         clean, quarantine = split_pings(batch, vehicles)
-        written = append_new(spark, clean, os.path.join(out, "pings"), ["telemetry_id"], ["day"])
-        held = append_new(spark, quarantine, os.path.join(out, "pings_quarantine"), ["telemetry_id"], ["day"])
+        written = append_new(spark, clean, os.path.join(out, "pings"), ["telemetry_id"], ["day"], "recorded_at")
+        held = append_new(spark, quarantine, os.path.join(out, "pings_quarantine"), ["telemetry_id"], ["day"],
+                          "recorded_at")
         raw = batch.count()
         counters = {"batch_id": batch_id, "raw_rows": raw, "written": written, "quarantined": held,
                     "repeats_dropped": raw - written - held}
@@ -133,7 +135,7 @@ ALERT_COLUMNS = ["telemetry_id", "alert", "vehicle_id", "recorded_at", "value"]
 
 def alert_batch(spark: SparkSession, batch: DataFrame, out: str) -> int:
     alerts = classify_alerts(batch.dropDuplicates(["telemetry_id"])).withColumn("day", F.to_date("recorded_at"))
-    return append_new(spark, alerts, os.path.join(out, "alerts"), ["telemetry_id", "alert"], ["day"])
+    return append_new(spark, alerts, os.path.join(out, "alerts"), ["telemetry_id", "alert"], ["day"], "recorded_at")
 
 
 def start_alert_feed(spark: SparkSession, src: str, out: str, checkpoint: str,
