@@ -25,6 +25,7 @@ from fleetkit.sources.ingest import distinct_orders
 from fleetkit.sources.tables import FleetTables
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+DROP_NULLS = {"ignoreNullFields": "true"}
 
 
 # ------------------------------------------------------------- flat form
@@ -80,7 +81,7 @@ def rich_document(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.coalesce("delivery_notes", F.lit("None")).alias("delivery_notes"),
         "customer",
     )
-    return orders.join(cust, "customer_id").select("order_id", F.to_json(doc).alias("doc"))
+    return orders.join(cust, "customer_id").select("order_id", F.to_json(doc, DROP_NULLS).alias("doc"))
 
 
 def order_documents_rich(spark: SparkSession, src: str) -> DataFrame:
