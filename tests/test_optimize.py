@@ -131,3 +131,15 @@ def test_approximate_neighbours_are_true_similarities(spark):
     assert np.allclose(sample["similarity"], true)
     recall = approx["recall_at_k"].iloc[0]
     assert 0.0 <= recall <= 1.0
+
+
+def test_lsh_chunks_of_oversized_buckets(spark):
+    src = os.path.join(data_root(), "odd")
+    vecs = V.route_vectors(spark, src).select("route_date", "vehicle_id", "route_vector")
+    table = vecs.toPandas().set_index(["route_date", "vehicle_id"])["route_vector"]
+    cand = V.lsh_candidates(vecs, tables=2, bits=2, window=3, bucket_rows=5).toPandas()
+    assert len(cand) > 0
+    assert cand.groupby(["route_date", "vehicle_id"]).size().max() <= 2 * 3 * 2
+    sample = cand.head(100)
+    true = [_cos(table[(r.route_date, r.vehicle_id)], table[(r.other_date, r.other_vehicle)]) for r in sample.itertuples()]
+    assert np.allclose(sample["similarity"], true)
