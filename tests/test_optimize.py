@@ -143,3 +143,19 @@ def test_lsh_chunks_of_oversized_buckets(spark):
     sample = cand.head(100)
     true = [_cos(table[(r.route_date, r.vehicle_id)], table[(r.other_date, r.other_vehicle)]) for r in sample.itertuples()]
     assert np.allclose(sample["similarity"], true)
+
+
+def test_oversized_depot_days_are_split_and_stay_feasible(plan):
+    raw = O.plan_stops(plan.assigned, plan.vehicles, max_group_orders=3)
+    stops = O.finish_stops(raw).toPandas()
+    deliveries = stops[stops["stop_type"] == "DELIVERY"]
+    assert len(deliveries) > 0 and deliveries["order_id"].is_unique
+    assert (deliveries.groupby(["route_date", "vehicle_id"]).size() <= O.MAX_STOPS).all()
+    starts = stops[stops["stop_type"] == "DEPOT_START"]
+    assert not starts.duplicated(["route_date", "vehicle_id"]).any()
+    assigned = plan.assigned.select("order_id", "depot_id", "delivery_date", "weight_kg").toPandas()
+    d = deliveries.merge(assigned, on="order_id")
+    assert (d["depot_id_x"] == d["depot_id_y"]).all() and (d["route_date"] == d["delivery_date"]).all()
+    cap = plan.vehicles.select("vehicle_id", "payload_cap_kg").toPandas()
+    load = d.groupby(["route_date", "vehicle_id"])["weight_kg"].sum().reset_index().merge(cap, on="vehicle_id")
+    assert (load["weight_kg"].astype(float) <= load["payload_cap_kg"].astype(float) + 1e-9).all()
