@@ -215,7 +215,8 @@ def close_hourly_windows(spark: SparkSession, src: str, out: str) -> str:
             feed = feed.filter(F.col("recorded_at") >= F.lit(last + dt.timedelta(hours=1)))
     tail = hourly_counts_of(feed)
     if closed is not None:
-        tail = tail.join(closed.select("window_start", "status"), ["window_start", "status"], "left_anti")
+        c = closed.select(F.col("window_start").alias("_w"), F.col("status").alias("_s"))
+        tail = tail.join(c, (tail["window_start"] == c["_w"]) & tail["status"].eqNullSafe(c["_s"]), "left_anti")
     return overwrite(tail.select(*HOURLY_COLUMNS), os.path.join(out, "hourly_open"))
 
 
@@ -228,13 +229,23 @@ def stream_hourly_status_counts(spark: SparkSession, src: str, out: str | None =
 
 
 def hourly_table(spark: SparkSession, base: str) -> DataFrame:
-    """Closed windows plus the end-of-feed tail written under ``base``."""
-    parts = [spark.read.schema(HOURLY_SCHEMA).parquet(os.path.join(base, name))
-             for name in ("hourly_closed", "hourly_open") if table_exists(os.path.join(base, name))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*HOURLY_COLUMNS)
+    """Closed windows plus the end-of-feed tail written under ``base``.
+
+    A window written at the end of the feed and later closed by a resumed
+    stream is taken from the closed windows only.
+    """
+    closed_path, open_path = os.path.join(base, "hourly_closed"), os.path.join(base, "hourly_open")
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(closed_path) if table_exists(closed_path) else None
+    tail = spark.read.schema(HOURLY_SCHEMA).parquet(open_path) if table_exists(open_path) else None
+    if closed is None and tail is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    if tail is None:
+        return closed.select(*HOURLY_COLUMNS)
+    if closed is None:
+        return tail.select(*HOURLY_COLUMNS)
+    c = closed.select(F.col("window_start").alias("_w"), F.col("status").alias("_s"))
+    tail = tail.join(c, (tail["window_start"] == c["_w"]) & tail["status"].eqNullSafe(c["_s"]), "left_anti")
+    return closed.select(*HOURLY_COLUMNS).unionByName(tail.select(*HOURLY_COLUMNS))
 
 
 # -------------------------------------------------------- geofence entries
