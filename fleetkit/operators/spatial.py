@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetkit.functions.geo import EARTH_RADIUS_KM, haversine_km, strictly_inside
 
 _EPS_DEG = 1e-9
+SITES_PER_CELL = 4   # k-nearest first-level density: sites per grid cell on average
 
 
 def _cell(v, size: float):
@@ -134,7 +135,9 @@ def k_nearest(
         return spark.createDataFrame([], out_schema)
     need = min(k, n_sites)
     area = max((ext["w"] or 0.0) * (ext["h"] or 0.0), 1e-8)
-    cell = min(max(math.sqrt(area / n_sites), 1e-4), 180.0)
+    # First level: about SITES_PER_CELL sites per cell on average, so most points
+    # find their k nearest inside their 3x3 neighbourhood at once.
+    cell = min(max(math.sqrt(area * SITES_PER_CELL / n_sites), 1e-4), 180.0)
     # Cell sizes per level: geometric growth up to the extent of the sites
     # (where the 3x3 neighbourhood of any point inside it holds every
     # site), then the whole globe for points far outside.
@@ -144,6 +147,8 @@ def k_nearest(
         levels.append(min(levels[-1] * growth, extent, 180.0))
     if levels[-1] < 180.0:
         levels.append(180.0)
+    # A level less than half as wide as the next one saves little work but costs a pass: skip it.
+    levels = [c for c, nxt in zip(levels, levels[1:]) if nxt >= 2 * c] + levels[-1:]
     checkpoint_dir(spark)
 
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
@@ -165,7 +170,8 @@ def k_nearest(
         wk = Window.partitionBy(*point_key)
         ranked = ranked.withColumn("_n", F.count("*").over(wk)).withColumn("_kth", F.max("distance_km").over(wk))
         ok = F.lit(True) if final else (F.col("_n") >= need) & (F.col("_kth") < _guaranteed_km(lat, cell))
-        done = ranked.filter(ok)
+        # Materialised once: both the answer of this level and the points left for the next read it.
+        done = ranked.filter(ok).select(*point_key, "rank", site_key, "distance_km").checkpoint()
         results.append(done.select(*point_key, F.col("rank").cast("int"), site_key, "distance_km"))
         if final:
             break
