@@ -96,6 +96,63 @@ def _guaranteed_km(lat: str, cell_deg: float):
     return F.least(F.lit(by_lat), by_lon)
 
 
+COARSE_GRID = 16   # far points: sites summarised in at most COARSE_GRID x COARSE_GRID cells
+
+
+def _far_candidates(pending: DataFrame, sts: DataFrame, need: int, ext, lon: str, lat: str, site_lon: str,
+                    site_lat: str) -> DataFrame:
+    """Candidate sites for points far from every site, exactly and without pairing each point with every site.
+
+    Sites are summarised in a coarse grid over their extent (at most
+    ``COARSE_GRID``² cells: centre, radius, count), kept as a literal. For each
+    point, a cell's sites lie between d(point, centre) - radius and
+    d(point, centre) + radius. Taking cells by upper bound until they hold
+    ``need`` sites gives a distance B within which the k nearest must lie;
+    only the sites of cells whose lower bound is at most B are joined.
+    """
+    gw = max((ext["w"] or 0.0) / COARSE_GRID, 1e-9)
+    gh = max((ext["h"] or 0.0) / COARSE_GRID, 1e-9)
+    x0, y0 = ext["x0"], ext["y0"]
+    gx = F.least(F.floor((F.col(site_lon) - F.lit(x0)) / gw), F.lit(COARSE_GRID - 1)).cast("int")
+    gy = F.least(F.floor((F.col(site_lat) - F.lit(y0)) / gh), F.lit(COARSE_GRID - 1)).cast("int")
+    keyed = sts.withColumn("_gx", gx).withColumn("_gy", gy)
+    # At most COARSE_GRID² rows, whatever the number of sites.
+    cells = keyed.groupBy("_gx", "_gy").agg(
+        F.count("*").alias("n"),
+        F.min(site_lon).alias("x1"), F.max(site_lon).alias("x2"),
+        F.min(site_lat).alias("y1"), F.max(site_lat).alias("y2"),
+    ).collect()
+    lits = []
+    for c in cells:
+        cx, cy = (c["x1"] + c["x2"]) / 2, (c["y1"] + c["y2"]) / 2
+        corners = [(c["x1"], c["y1"]), (c["x1"], c["y2"]), (c["x2"], c["y1"]), (c["x2"], c["y2"])]
+        radius = max(_haversine_py(cx, cy, x, y) for x, y in corners) * 1.01 + 1e-6   # conservative margin
+        lits.append(F.struct(F.lit(c["_gx"]).alias("gx"), F.lit(c["_gy"]).alias("gy"), F.lit(c["n"]).alias("n"),
+                             F.lit(cx).alias("cx"), F.lit(cy).alias("cy"), F.lit(radius).alias("r")))
+    bounds = F.transform(F.array(*lits), lambda c: F.struct(
+        c["gx"].alias("gx"), c["gy"].alias("gy"), c["n"].alias("n"),
+        (haversine_km(F.col(lon), F.col(lat), c["cx"], c["cy"]) - c["r"]).alias("lo"),
+        (haversine_km(F.col(lon), F.col(lat), c["cx"], c["cy"]) + c["r"]).alias("hi")))
+    by_hi = F.array_sort(bounds, lambda a, b: F.when(a["hi"] < b["hi"], -1).when(a["hi"] > b["hi"], 1).otherwise(0))
+    reach = F.aggregate(
+        by_hi, F.struct(F.lit(0).cast("long").alias("got"), F.lit(None).cast("double").alias("b")),
+        lambda acc, c: F.when(acc["got"] >= need, acc).otherwise(
+            F.struct((acc["got"] + c["n"]).alias("got"), c["hi"].alias("b"))))["b"]
+    near = F.filter(bounds, lambda c: c["lo"] <= reach)
+    return (
+        pending.withColumn("_c", F.explode(near))
+        .select("*", F.col("_c.gx").alias("_gx"), F.col("_c.gy").alias("_gy")).drop("_c")
+        .join(keyed, ["_gx", "_gy"])
+        .drop("_gx", "_gy")
+    )
+
+
+def _haversine_py(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(a)))
+
+
 def k_nearest(
     points: DataFrame,
     point_key: list[str],
@@ -116,8 +173,11 @@ def k_nearest(
     to the extent of the sites, then jumps to the whole globe).
     A point is resolved once it has min(k, #sites) candidates and its k-th
     distance is below the guaranteed radius of the neighbourhood, so no site
-    outside could be closer. The last level covers the whole globe. Each
-    level's unresolved set is checkpointed to keep the lineage short.
+    outside could be closer. Points still unresolved beyond the sites' extent
+    (far from all of them) get their candidates from distance bounds to a
+    coarse summary of the sites (``_far_candidates``), never from every site.
+    Each level's answer and unresolved set are checkpointed to keep the
+    lineage short.
     """
     from fleetkit.session import checkpoint_dir
 
@@ -127,6 +187,8 @@ def k_nearest(
         F.count("*").alias("n"),
         (F.max(site_lon) - F.min(site_lon)).alias("w"),
         (F.max(site_lat) - F.min(site_lat)).alias("h"),
+        F.min(site_lon).alias("x0"),
+        F.min(site_lat).alias("y0"),
     ).first()
     n_sites = int(ext["n"] or 0)
     spark = points.sparkSession
@@ -156,15 +218,18 @@ def k_nearest(
     results: list[DataFrame] = []
     for cell in levels:
         final = cell >= 180.0
-        cand = (
-            pending.withColumn("_cx", F.explode(F.transform(offsets, lambda o: _cell(lon, cell) + o)))
-            .withColumn("_cy", F.explode(F.transform(offsets, lambda o: _cell(lat, cell) + o)))
-            .join(
-                sts.withColumn("_cx", _cell(site_lon, cell)).withColumn("_cy", _cell(site_lat, cell)),
-                ["_cx", "_cy"],
+        if final:
+            cand = _far_candidates(pending, sts, need, ext, lon, lat, site_lon, site_lat)
+        else:
+            cand = (
+                pending.withColumn("_cx", F.explode(F.transform(offsets, lambda o: _cell(lon, cell) + o)))
+                .withColumn("_cy", F.explode(F.transform(offsets, lambda o: _cell(lat, cell) + o)))
+                .join(
+                    sts.withColumn("_cx", _cell(site_lon, cell)).withColumn("_cy", _cell(site_lat, cell)),
+                    ["_cx", "_cy"],
+                )
             )
-            .withColumn("distance_km", haversine_km(lon, lat, site_lon, site_lat))
-        )
+        cand = cand.withColumn("distance_km", haversine_km(lon, lat, site_lon, site_lat))
         w = Window.partitionBy(*point_key).orderBy("distance_km", site_key)
         ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         wk = Window.partitionBy(*point_key)
