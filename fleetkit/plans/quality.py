@@ -10,6 +10,7 @@ map-side partial aggregation, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -67,8 +68,13 @@ def violations(t: FleetTables) -> DataFrame:
 
 def dq_violations(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Every (table, key, rule) broken by a row of the fleet input tables, written to
-    ``<out>/dq_violations``; counts per table and rule go to the job log."""
-    path = overwrite(violations(FleetTables(spark, src)), os.path.join(out or warehouse_dir(spark), "dq_violations"))
+    ``<out>/dq_violations/<source tag>``; counts per table and rule go to the job log.
+
+    Each source has a folder of its own, so the returned table stays that
+    source's even after another source is checked."""
+    tag = hashlib.sha1(src.encode()).hexdigest()[:10]
+    path = overwrite(violations(FleetTables(spark, src)),
+                     os.path.join(out or warehouse_dir(spark), "dq_violations", tag))
     written = spark.read.parquet(path)
     # One row per (table, rule): a dozen rows at most, whatever the data size.
     for r in written.groupBy("table_name", "rule").count().orderBy("table_name", "rule").collect():
