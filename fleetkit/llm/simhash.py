@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetkit.llm.components import components
 from fleetkit.llm.tables import fresh, read, staged
-from fleetkit.llm.tiles import groups_of, paired_parts
+from fleetkit.llm.tiles import by_unit, groups_of, merge_roots, paired_parts
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -72,13 +72,7 @@ def _roots_within(prints: np.ndarray, radius: int) -> np.ndarray:
                 break
             near = np.bitwise_count(prints[i: i + TILE, None] ^ prints[None, j: j + TILE]) <= radius
             a, b = np.nonzero(near)
-            a, b = a + i, b + j
-            while (apart := root[a] != root[b]).any():
-                a, b = a[apart], b[apart]
-                high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
-                np.minimum.at(root, high, low)
-                while not np.array_equal(up := root[root], root):
-                    root = up
+            root = merge_roots(root, a + i, b + j)
     return root
 
 
@@ -88,8 +82,8 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS, group_rows: int =
     segments = [F.struct(F.lit(k).alias("segment"), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high),
                                                                          64 - high + low).alias("bits"))
                 for k, (low, high) in enumerate(zip(borders, borders[1:]))]
-    dealt = paired_parts(prints.select(F.explode(F.array(*segments)).alias("key"), "fingerprint"),
-                         "key", "fingerprint", group_rows)
+    keyed = prints.select(F.explode(F.array(*segments)).alias("key"), "fingerprint")
+    dealt = by_unit(paired_parts(keyed, "key", "fingerprint", group_rows).select("unit", "fingerprint"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches):

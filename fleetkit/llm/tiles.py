@@ -13,16 +13,31 @@ from pyspark.sql import functions as F
 def paired_parts(rows: DataFrame, key: str, spread: str, part_rows: int) -> DataFrame:
     """Rows sorted into units (a column ``unit``) within which every two rows with the same ``key`` meet.
 
-    A group of at most ``part_rows`` rows is one unit. A larger one is cut into parts by a hash of ``spread``, and
-    every two of its parts are a unit, so no unit exceeds about twice ``part_rows``. Keys with one row are left out.
+    A group of at most ``part_rows`` rows is one unit. A larger one is cut into parts (a column ``part``) by a hash of
+    ``spread``; every part is a unit and every two parts are one, so no unit exceeds about twice ``part_rows``, and rows
+    of different parts meet once. Keys with one row are left out.
     """
     sizes = rows.groupBy(key).count().filter("count > 1").select(
         key, F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64(spread), F.col("parts")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: (part != own) | (F.col("parts") == 1))
-    pairs = F.transform(others, lambda part: F.xxhash64(key, F.least(part, own), F.greatest(part, own)))
-    return (rows.join(sizes, key).withColumn("unit", F.explode(pairs)).drop("parts", key)
-            .repartition("unit").sortWithinPartitions("unit"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                        lambda other: F.xxhash64(key, F.least(other, own), F.greatest(other, own)))
+    return rows.join(sizes, key).withColumns({"part": own, "unit": F.explode(pairs)}).drop("parts")
+
+
+def by_unit(rows: DataFrame) -> DataFrame:
+    """The rows of each unit next to each other, as :func:`groups_of` needs them."""
+    return rows.repartition("unit").sortWithinPartitions("unit")
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` names a member of each row's component; returns it with the components of ``a[i]`` and ``b[i]`` merged."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(up := root[root], root):
+            root = up
+    return root
 
 
 def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
