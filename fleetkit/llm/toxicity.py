@@ -28,6 +28,7 @@ MODEL_STEMS = 50_000        # stems that the model keeps at most, the surest one
 PRIOR = 10_000              # documents' worth of stems that the prior weighs
 DEVIATIONS = 2.5
 DRIFT = 0.1
+OPENING_WORDS = 8
 REJECT = 0.3
 
 LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
@@ -62,12 +63,17 @@ def _chance_rate(odds: np.ndarray, clean: np.ndarray) -> float:
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         rows: int = TRAINING_ROWS) -> Model:
-    """A model of at most ``rows`` labelled documents, chosen by a hash of their key. Rows without a label are not used;
-    without toxic or without clean documents, no stem counts as toxic."""
+    """A model of at most ``rows`` labelled documents, chosen by a hash of their key.
+
+    Documents that begin with the same ``OPENING_WORDS`` words count once: copies of one toxic text would make all its
+    words look toxic. Rows without a label are not used; without toxic or without clean documents, no stem is toxic.
+    """
     named = fresh("key")
     chosen = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias(named), (F.col(label) > 0).alias("toxic")).orderBy(F.xxhash64(named), named).limit(rows)
-    known = docs.join(F.broadcast(chosen), docs[key] == chosen[named]).select(docs[text], "toxic")
+    known = docs.join(F.broadcast(chosen), docs[key] == chosen[named]).select(F.struct(docs[text], "toxic").alias("row"))
+    opening = F.substring_index(f"row.{text}", " ", OPENING_WORDS)
+    known = known.groupBy(opening).agg(F.min("row").alias("row")).select("row.*")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
