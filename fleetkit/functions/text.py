@@ -10,14 +10,19 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def trimmed(col) -> Column:
+    """Text without outer white space (blanks, tabs and line breaks)."""
+    return F.trim(_c(col), F.lit(" \t\n\r\v\f"))
+
+
 def norm_code(col) -> Column:
     """Enum-like codes: outer white space removed, upper case."""
-    return F.upper(F.trim(_c(col)))
+    return F.upper(trimmed(col))
 
 
 def norm_key(col) -> Column:
     """Grouping keys typed by hand: trimmed, inner white space runs collapsed, upper case."""
-    return F.upper(F.regexp_replace(F.trim(_c(col)), r"\s+", " "))
+    return F.upper(F.regexp_replace(trimmed(col), r"\s+", " "))
 
 
 def plain_number(col) -> Column:

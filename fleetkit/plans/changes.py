@@ -30,7 +30,7 @@ from fleetkit.plans.documents import distinct_changes, parse_change_doc
 from fleetkit.session import warehouse_dir
 from fleetkit.sources.ingest import ORDER_COLUMNS, distinct_orders
 from fleetkit.sources.tables import ORDERS, FleetTables
-from fleetkit.sources.writers import append, append_new, overwrite, table_exists
+from fleetkit.sources.writers import append, append_new, newest_version, overwrite
 
 # Columns an upsert may set, and the order-table type each is stored as.
 UPDATABLE = {
@@ -143,28 +143,22 @@ def order_changes_merge(spark: SparkSession, src: str, out: str | None = None) -
     return apply_change_batch(spark, t.order_changes, home, orders=t.orders)
 
 
-def apply_change_batch(spark: SparkSession, changes: DataFrame, out: str, orders: DataFrame | None = None) -> DataFrame:
+def apply_change_batch(spark: SparkSession, changes: DataFrame, out: str, orders: DataFrame) -> DataFrame:
     """Apply one batch of changes to the state kept under ``out`` and rewrite the snapshot.
 
-    The first run seeds the state from ``orders``. Writes ``order_state``
-    (registers), ``orders_merged`` (visible orders), appends rejected changes
-    to ``order_changes_rejected`` and the batch's latest applied change key to
+    ``order_state`` holds the changes of all batches so far, folded to one row per order, in numbered versions: a run
+    that breaks off leaves the last complete one in force. The snapshot ``orders_merged`` is that state over the
+    ``orders`` as they are now, so orders that the extract gains or changes between runs are in it. Also appends
+    rejected changes to ``order_changes_rejected`` and the batch's latest applied change key to
     ``order_changes_applied``. A rerun of the same batch leaves the state as it was.
     """
     state_path = os.path.join(out, "order_state")
     events, rejected = split_changes(changes)
-    if table_exists(state_path):
-        prior = spark.read.parquet(state_path)
-    elif orders is not None:
-        prior = order_events(orders)
-    else:
-        prior = events.limit(0)
-    state = fold(prior.unionByName(events))
-    # New state goes to a fresh folder (the old one is being read), then becomes current.
-    staged = overwrite(state, state_path + "_next")
-    state = spark.read.parquet(staged)
-    overwrite(state, state_path)
-    merged = overwrite(visible_orders(spark.read.parquet(state_path)), os.path.join(out, "orders_merged"))
+    version = newest_version(state_path)
+    prior = spark.read.parquet(f"{state_path}/{version}") if version else events.limit(0)
+    current = overwrite(fold(prior.unionByName(events)), f"{state_path}/{version + 1}")
+    whole = fold(order_events(orders).unionByName(spark.read.parquet(current)))
+    merged = overwrite(visible_orders(whole), os.path.join(out, "orders_merged"))
     append_new(spark, rejected, os.path.join(out, "order_changes_rejected"), ["change_id"], [])
     applied = events.agg(F.max(F.greatest("deleted_k", "written_k")).alias("last_applied"),
                          F.current_timestamp().alias("applied_at"))

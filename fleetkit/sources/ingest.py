@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkit.functions.geo import close_ring, in_layer, ring_bbox, usable_ring
-from fleetkit.functions.text import norm_code, norm_key
+from fleetkit.functions.text import norm_code, norm_key, trimmed
 from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite, overwrite_partitions
 
@@ -57,7 +57,7 @@ def split_customers(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = in_layer("location.lon", "location.lat")
     clean = customers.filter(good).select(
         "customer_id",
-        F.trim("customer_name").alias("customer_name"),
+        trimmed("customer_name").alias("customer_name"),
         norm_key("neighborhood").alias("neighborhood"),
         "city", "address",
         F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat"),
@@ -111,7 +111,7 @@ def split_zones(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     bbox = ring_bbox("ring")
     clean = z.filter(ok).select(
         "zone_id",
-        F.trim("zone_name").alias("zone_name"),
+        trimmed("zone_name").alias("zone_name"),
         norm_code("zone_type").alias("zone_type"),
         "ring",
         bbox["min_lon"].alias("min_lon"), bbox["max_lon"].alias("max_lon"),

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +46,31 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> s
     return path
 
 
-def table_exists(path: str) -> bool:
-    """True when a Parquet table folder exists at a local or Hadoop path."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[5:] if path.startswith("file:") else path
-        return os.path.isdir(local) and any(not n.startswith(("_", ".")) or n == "_SUCCESS" for n in os.listdir(local))
-    from pyspark import SparkContext
-
+def _file_system(path: str):
+    """(Hadoop file system, Hadoop path): a path without a scheme lies in the cluster's default file system."""
     sc = SparkContext.getOrCreate()
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
+
+
+def _names(path: str) -> list[str]:
+    fs, jpath = _file_system(path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if is_folder(path) else []
+
+
+def is_folder(path: str) -> bool:
+    fs, jpath = _file_system(path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def table_exists(path: str) -> bool:
+    """True when a Parquet table folder with any data or a finished write exists at ``path``."""
+    return any(not n.startswith(("_", ".")) or n == "_SUCCESS" for n in _names(path))
+
+
+def newest_version(path: str) -> int:
+    """Number of the newest complete version of a table kept as ``path/1``, ``path/2``, ...; 0 without one."""
+    return max((int(n) for n in _names(path) if n.isdigit() and "_SUCCESS" in _names(f"{path}/{n}")), default=0)
 
 
 MAX_RANGES = 64   # ranges in one pushed-down predicate; closer ranges are merged beyond this

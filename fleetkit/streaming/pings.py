@@ -18,9 +18,10 @@ stopped and restarted at any point without losing or doubling rows:
   so a window is written once, when the watermark has passed it, and its state
   is dropped then. When the feed ends, ``close_hourly_windows`` writes the
   windows still inside the lateness bound.
-* ``geofence entries``: a per-vehicle state (last ping key and the CBD zones it
-  was in) kept with ``applyInPandasWithState``; pings are matched to zones
-  JVM-side (grid cell join + ring test) before they reach the state function.
+* ``geofence entries``: each batch's pings are matched to the CBD zones (grid
+  cell join + ring test) and kept by day of arrival; entries are derived again
+  from the earliest day that the batch touches, so a ping that is read late
+  still takes its place in its vehicle's order.
 
 Every ``stream_*`` query function runs its job with an ``availableNow``
 trigger over what the feed holds and returns the resulting table.
@@ -30,15 +31,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetkit.functions.geo import strictly_inside
 from fleetkit.functions.text import norm_code
@@ -47,16 +43,11 @@ from fleetkit.plans.sqltext import PINGS_CTE, ZONES_CTE, inside
 from fleetkit.plans.telemetry import PING_COLUMNS, PING_FIELDS, classify_alerts, hourly_counts_of, split_pings
 from fleetkit.sources.ingest import split_zones
 from fleetkit.sources.tables import FleetTables
-from fleetkit.sources.writers import append_new, overwrite, table_exists
+from fleetkit.sources.writers import append_new, overwrite, overwrite_partitions, table_exists
 from fleetkit.streaming.common import run_to_end, stream_home, table_stream
 
-# The geofence state function runs in Python workers; ship its code with the
-# task so that executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED = "fleet_telemetry"
 LATENESS = "4 days"
-MAX_CBD_CELLS = 200_000   # grid cells of the CBD zones broadcast to the geofence join
 
 
 # ------------------------------------------------------------------ ingest
@@ -95,7 +86,11 @@ def telemetry_ingest_stream(spark: SparkSession, src: str, out: str | None = Non
     """Stream the feed into the day-partitioned ping table; return that table."""
     base, ckpt = stream_home(spark, "telemetry_ingest", src, out)
     run_to_end(start_ingest(spark, src, base, ckpt))
-    return spark.read.parquet(os.path.join(base, "pings")).select(*PING_COLUMNS)
+    path = os.path.join(base, "pings")
+    if not table_exists(path):   # no ping was usable
+        tables = FleetTables(spark, src)
+        return split_pings(tables.telemetry.limit(0), tables.vehicles)[0].select(*PING_COLUMNS)
+    return spark.read.parquet(path).select(*PING_COLUMNS)
 
 
 # ------------------------------------------------------------ latest state
@@ -255,11 +250,6 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("vehicle_id", T.LongType()),
     T.StructField("entered_at", T.TimestampType()),
 ])
-FENCE_STATE = T.StructType([
-    T.StructField("last_received_us", T.LongType()),
-    T.StructField("last_telemetry_id", T.LongType()),
-    T.StructField("zones", T.StringType()),           # zone ids the last ping was inside, comma separated
-])
 
 
 def cbd_zones(zones: DataFrame) -> DataFrame:
@@ -282,81 +272,68 @@ def pings_with_zone(pings: DataFrame, zones: DataFrame, cell_deg: float = 0.01)
         & p["lon"].between(cells["min_lon"], cells["max_lon"]) & p["lat"].between(cells["min_lat"], cells["max_lat"])
         & strictly_inside(p["lon"], p["lat"], cells["ring"])
     )
-    return p.join(F.broadcast(cells), cond, "left").select(
+    return p.join(cells, cond, "left").select(
         "vehicle_id", "telemetry_id", "recorded_at", "received_at", "zone_id")
 
 
-def _zones_of(text: str | None) -> set[int]:
-    return {int(z) for z in text.split(",") if z} if text else set()
-
-
-def fence_step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Entries of one vehicle's new pings, in (received_at, telemetry_id) order, continuing from its state."""
-    (vehicle_id,) = key
-    df = pd.concat(list(frames), ignore_index=True)
-    last_us, last_id, inside = (None, None, set())
-    if state.exists:
-        last_us, last_id, zones = state.get
-        inside = _zones_of(zones)
-    df["_us"] = df["received_at"].astype("datetime64[us]").astype("int64")
-    if last_us is not None:
-        newer = (df["_us"] > last_us) | ((df["_us"] == last_us) & (df["telemetry_id"] > last_id))
-        df = df[newer]
-    if df.empty:
-        return
-    pings = (df.groupby("telemetry_id", as_index=False)
-             .agg(_us=("_us", "first"), recorded_at=("recorded_at", "first"))
-             .sort_values(["_us", "telemetry_id"], kind="stable").reset_index(drop=True))
-    pings["_seq"] = range(len(pings))
-    pairs = df.dropna(subset=["zone_id"])[["telemetry_id", "zone_id"]].drop_duplicates()
-    pairs = pairs.merge(pings[["telemetry_id", "_seq", "recorded_at"]], on="telemetry_id")
-    pairs["zone_id"] = pairs["zone_id"].astype("int64")
-    before = pd.concat([
-        pairs[["_seq", "zone_id"]].assign(_seq=pairs["_seq"] + 1),
-        pd.DataFrame({"_seq": 0, "zone_id": sorted(inside)}, dtype="int64"),
-    ])
-    entries = pairs.merge(before.assign(_was=True), on=["_seq", "zone_id"], how="left")
-    entries = entries[entries["_was"].isna()]
-    last = pings.iloc[-1]
-    now_inside = pairs.loc[pairs["_seq"] == last["_seq"], "zone_id"]
-    state.update((int(last["_us"]), int(last["telemetry_id"]), ",".join(str(z) for z in sorted(now_inside))))
-    if not entries.empty:
-        yield pd.DataFrame({
-            "telemetry_id": entries["telemetry_id"].astype("int64"),
-            "zone_id": entries["zone_id"].astype("int64"),
-            "vehicle_id": vehicle_id,
-            "entered_at": entries["recorded_at"],
-        })
-
-
-def geofence_entry_stream(pings: DataFrame, zones: DataFrame) -> DataFrame:
-    return (
-        pings_with_zone(pings, zones)
-        .groupBy("vehicle_id")
-        .applyInPandasWithState(fence_step, ENTRY_SCHEMA, FENCE_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
+def fence_batch(spark: SparkSession, batch: DataFrame, zones: DataFrame, out: str) -> None:
+    """Add one micro-batch to the located pings, and derive the entries from its earliest day of arrival on.
+
+    In a feed that arrives in order that is the last day; a ping read days late brings back the days since. Each
+    vehicle's last ping before them is its state: the zones it was in. A replayed batch changes nothing.
+    """
+    batch = batch.persist()
+    try:
+        first = batch.agg(F.min(F.to_date("received_at"))).first()[0]
+        if first is None:
+            return
+        located = pings_with_zone(batch, zones).groupBy("vehicle_id", "telemetry_id", "recorded_at", "received_at").agg(
+            F.collect_set("zone_id").alias("zones")).withColumn("day", F.to_date("received_at"))
+        path = os.path.join(out, "located_pings")
+        append_new(spark, located, path, ["telemetry_id"], ["day"])
+        if not table_exists(path):
+            return
+        kept = spark.read.parquet(path)
+        fields = ["received_at", "telemetry_id", "recorded_at", "zones", "day"]
+        before = kept.filter(F.col("day") < F.lit(first)).groupBy("vehicle_id").agg(
+            F.max(F.struct(*fields)).alias("p")).select("vehicle_id", "p.*")
+        since = kept.filter(F.col("day") >= F.lit(first)).select("vehicle_id", *fields)
+        was = F.lag("zones").over(Window.partitionBy("vehicle_id").orderBy("received_at", "telemetry_id"))
+        entries = before.unionByName(since).withColumn("new", F.array_except("zones", F.coalesce(was, F.array().cast(
+            "array<bigint>")))).filter(F.col("day") >= F.lit(first))
+        # One row without an entry per day replaces the day's former entries where none are left.
+        rows = entries.select("telemetry_id", F.explode("new").alias("zone_id"), "vehicle_id",
+                              F.col("recorded_at").alias("entered_at"), "day")
+        days = since.select("day").distinct().select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in ENTRY_SCHEMA), "day")
+        overwrite_partitions(rows.unionByName(days), os.path.join(out, "geofence_entries"), ["day"])
+    finally:
+        batch.unpersist()
 
 
 def start_geofence(spark: SparkSession, src: str, out: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True):
     zones = cbd_zones(FleetTables(spark, src).zones)
-    cells = polygon_cells(zones, 0.01).count()
-    if cells > MAX_CBD_CELLS:
-        raise ValueError(f"CBD zones cover {cells} grid cells, more than the {MAX_CBD_CELLS} broadcast to the join")
     w = (
-        geofence_entry_stream(table_stream(spark, src, FEED, max_files_per_trigger), zones).writeStream
-        .format("parquet").outputMode("append")
-        .option("path", os.path.join(out, "geofence_entries"))
+        table_stream(spark, src, FEED, max_files_per_trigger).writeStream
+        .foreachBatch(lambda df, _: fence_batch(spark, df, zones, out))
         .option("checkpointLocation", os.path.join(checkpoint, "geofence"))
     )
     return w.trigger(availableNow=True).start() if available_now else w.start()
 
 
+def geofence_entries(spark: SparkSession, out: str) -> DataFrame:
+    """The entry table that the geofence job keeps under ``out``."""
+    path = os.path.join(out, "geofence_entries")
+    if not table_exists(path):
+        return spark.createDataFrame([], ENTRY_SCHEMA)
+    return spark.read.parquet(path).filter(F.col("telemetry_id").isNotNull()).select(*ENTRY_SCHEMA.names)
+
+
 def stream_geofence_entries(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Each entry of a vehicle into a CBD zone, detected from the feed; return the entry table."""
     base, ckpt = stream_home(spark, "geofence", src, out)
     run_to_end(start_geofence(spark, src, base, ckpt))
-    return spark.read.schema(ENTRY_SCHEMA).parquet(os.path.join(base, "geofence_entries"))
+    return geofence_entries(spark, base)
 
 
 # SQL statements of the final tables, for tests over bounded copies of the feed.

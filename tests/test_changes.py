@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root, duck_for
+from fleet_data import assert_same, data_root, duck_for
 from fleetkit.plans import changes as C
 from fleetkit.sources.tables import FleetTables
 
@@ -37,6 +37,15 @@ def test_batches_and_reruns_give_the_same_snapshot(spark, tmp_path):
         "unknown_op", "invalid_doc", "id_mismatch"}
 
 
+def test_rerun_takes_in_new_orders(spark, tmp_path):
+    """The extract grows between two runs over the same changes: the snapshot equals merging everything at once."""
+    t = FleetTables(spark, os.path.join(data_root(), "sf0.001"))
+    some = t.orders.filter("order_id % 3 != 0")
+    C.apply_change_batch(spark, t.order_changes, str(tmp_path), orders=some)
+    second = C.apply_change_batch(spark, t.order_changes, str(tmp_path), orders=t.orders).toPandas()
+    assert_same(second, C.merge_changes(t.orders, t.order_changes).toPandas(), ["order_id"])
+
+
 def test_delete_then_upsert_recreates_with_only_named_columns(spark):
     # Made-up rows for this test: order 1 is deleted, then re-created by a partial upsert.
     orders = spark.createDataFrame(

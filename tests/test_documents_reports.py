@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same, data_root, duck_for
+from fleet_data import assert_same, data_root, duck_for
 from fleetkit.plans import documents as D
 from fleetkit.plans import quality as Q
 from fleetkit.plans import reports as R

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, data_root, duck_for
+from fleet_data import assert_same, data_root, duck_for
 from fleetkit.plans import telemetry as T
 from fleetkit.streaming import pings as S
 from fleetkit.streaming.common import run_to_end
@@ -137,7 +137,7 @@ def test_hourly_status_stream_within_lateness(spark, landing, tmp_path):
 def test_geofence_stream_in_arrival_order(spark, landing_sorted, tmp_path):
     root, src = landing_sorted
     out = _run_in_two_starts(spark, root, S.start_geofence, tmp_path)
-    actual = spark.read.schema(S.ENTRY_SCHEMA).parquet(os.path.join(out, "geofence_entries")).toPandas()
+    actual = S.geofence_entries(spark, out).toPandas()
     expected = duck_for(src).execute(S.GEOFENCE_ENTRIES_SQL).df()
     assert len(expected) > 0
     assert_same(actual, expected, ["telemetry_id", "zone_id"])
