@@ -17,18 +17,31 @@ import os
 import time
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetkit.plans import documents, optimize, quality, reports, spatial, telemetry
-from fleetkit.session import apply_scale_settings, warehouse_dir
+from fleetkit.plans import changes, documents, optimize, quality, reports, spatial, telemetry
+from fleetkit.session import apply_scale_settings, checkpoint_dir, warehouse_dir
 from fleetkit.sources import ingest
 from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite, overwrite_partitions
 
 log = logging.getLogger(__name__)
 
+ORDER_DOCUMENTS = "order_documents_daily"    # JSON lines, a folder per delivery date
+
+
+class CurrentTables(FleetTables):
+    """The input tables with the change feed applied to the orders, merged once for all steps of a run."""
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return changes.merge_changes(super().orders, self.order_changes).checkpoint()
+
+
 SUMMARY_SCHEMA = "step string, table_name string, partition_column string, rows long, seconds double"
 
 
@@ -47,14 +60,14 @@ def _day(col: str) -> F.Column:
 def daily_steps(spark: SparkSession, src: str, start: dt.date | None, end: dt.date | None
                 ) -> list[tuple[str, str, str | None, Callable[[], DataFrame]]]:
     """(step, table, date partition column or None, builder) in run order."""
-    t = FleetTables(spark, src)
+    t = CurrentTables(spark, src)
     pings = _in_range(t.telemetry, "recorded_at", dt.datetime.combine(start, dt.time()) if start else None,
                       dt.datetime.combine(end, dt.time.max) if end else None)
     plan_box: dict[str, optimize.Plan] = {}
 
     def plan() -> optimize.Plan:
         if "p" not in plan_box:
-            plan_box["p"] = optimize.Plan(spark, src, start=start, end=end)
+            plan_box["p"] = optimize.Plan(spark, src, start=start, end=end, tables=t)
         return plan_box["p"]
 
     def clean_pings() -> DataFrame:
@@ -68,9 +81,9 @@ def daily_steps(spark: SparkSession, src: str, start: dt.date | None, end: dt.da
         ("ingest", "orders", "delivery_date",
          lambda: _in_range(ingest.split_orders(t.orders, t.customers, t.depots)[0], "delivery_date", start, end)),
         ("ingest", "pings", "day", clean_pings),
-        ("quality", "dq_violations", None, lambda: quality.violations(t)),
+        ("quality", "quality_report", None, lambda: quality.violations(FleetTables(spark, src))),
         ("baseline", "baseline_routes", "route_date", lambda: plan().baseline_routes()),
-        ("optimise", "route_stops", "route_date", lambda: plan().stops.select(*optimize.OPT_STOP_COLUMNS)),
+        ("optimise", "optimized_stops", "route_date", lambda: plan().stops.select(*optimize.OPT_STOP_COLUMNS)),
         ("optimise", "routes_optimized", "route_date", lambda: plan().routes()),
         ("optimise", "unserved_orders", "route_date", lambda: plan().unserved()),
         ("report", "route_comparison_daily", "route_date",
@@ -80,12 +93,14 @@ def daily_steps(spark: SparkSession, src: str, start: dt.date | None, end: dt.da
         ("telemetry", "alerts", "day",
          lambda: telemetry.classify_alerts(telemetry.distinct_pings(pings)).withColumn("day", _day("recorded_at"))),
         ("spatial", "zone_ping_counts", "day", lambda: spatial.zone_ping_counts_of(pings, t.zones)),
+        ("spatial", "customers_near_depot", None, lambda: spatial.customers_near_depot(spark, src)),
+        ("spatial", "zone_customer_density", None, lambda: spatial.zone_customer_density(spark, src)),
+        ("report", "route_savings", "route_date", lambda: optimize.savings(plan().routes(), plan().baseline_routes())),
         ("report", "fleet_overview_by_depot", None, lambda: reports.fleet_overview(t.depots, t.vehicles)),
         ("report", "order_summary_by_priority", "delivery_date",
          lambda: _in_range(reports.order_summary(t.orders), "delivery_date", start, end)),
-        ("export", "order_documents", None,
-         lambda: documents.rich_document(
-             _in_range(ingest.distinct_orders(t.orders), "delivery_date", start, end), t.customers)),
+        ("export", ORDER_DOCUMENTS, "delivery_date", lambda: _in_range(t.orders, "delivery_date", start, end).join(
+            documents.rich_document(t.orders, t.customers), "order_id").select("order_id", "delivery_date", "doc")),
     ]
 
 
@@ -94,27 +109,24 @@ def run_daily(spark: SparkSession, src: str, out: str | None = None, start: dt.d
     """Run every step into staging, then publish; returns one summary row per table."""
     out = out or warehouse_dir(spark)
     stage = os.path.join(out, "_staging", f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-    summary = []
+    summary, staged = [], {}
     for step, table, part, build in steps or daily_steps(spark, src, start, end):
         t0 = time.perf_counter()
         path = os.path.join(stage, table)
         df = build()
-        if table == "order_documents":
-            documents.export_documents(df, path)
-            rows = spark.read.text(path).count()
-        else:
-            overwrite(df, path, [part] if part else None)
-            rows = spark.read.parquet(path).count()
+        overwrite(df, path, [part] if part else None)
+        staged[table] = spark.read.schema(df.schema).parquet(path)    # a table without rows has no file to tell its schema
+        rows = staged[table].count()
         summary.append((step, table, part, rows, round(time.perf_counter() - t0, 3)))
         log.info("daily run %s/%s: %d rows", step, table, rows)
-    for step, table, part, _, _ in summary:
-        staged, final = os.path.join(stage, table), os.path.join(out, table)
-        if table == "order_documents":
-            documents.export_documents(spark.read.text(staged).withColumnRenamed("value", "doc"), final)
+    for _, table, part, _, _ in summary:
+        final = os.path.join(out, table)
+        if table == ORDER_DOCUMENTS:
+            documents.export_by_date(staged[table], final)
         elif part:
-            overwrite_partitions(spark.read.parquet(staged), final, [part])
+            overwrite_partitions(staged[table], final, [part])
         else:
-            overwrite(spark.read.parquet(staged), final)
+            overwrite(staged[table], final)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 

@@ -264,6 +264,13 @@ def export_documents(docs: DataFrame, path: str) -> str:
     return path
 
 
+def export_by_date(docs: DataFrame, path: str) -> str:
+    """Write documents as JSON lines in a folder per delivery date, replacing only the dates present."""
+    (docs.select("doc", "delivery_date").hint("rebalance", "delivery_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery_date").text(path))
+    return path
+
+
 def order_document_export(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Export the rich order documents to ``<out>/order_documents`` and return them."""
     docs = order_documents_rich(spark, src)

@@ -7,9 +7,8 @@
   signatures of ``bits`` sign bits; within each (table, signature) bucket
   routes are ordered by one more projection and each route's candidates
   are the ``window`` routes on either side, so candidates per route are
-  bounded however large a bucket grows (identical fingerprints included);
-  an oversized bucket is split into hash chunks so no window partition
-  grows with the data.
+  bounded however large a bucket grows (identical fingerprints included).
+  Only route keys are ordered; vectors join the distinct pairs afterwards.
   Recall@k is measured against exact search for ``probes`` routes chosen by
   a hash of their key; a neighbour counts as found when it is at least as
   similar as the probe's k-th exact neighbour (ties are interchangeable).
@@ -72,18 +71,11 @@ def _planes(count: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((count, VECTOR_DIM))
 
 
-BUCKET_ROWS = 200_000   # rows of one (table, code) bucket handled by one window partition
-
-
-def lsh_candidates(vecs: DataFrame, tables: int = 8, bits: int = 6, window: int = 8, seed: int = 7,
-                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def lsh_candidates(vecs: DataFrame, tables: int = 8, bits: int = 6, window: int = 8, seed: int = 7
+                   ) -> DataFrame:
     """Candidate pairs (a, b), a != b, from bucketed sign-projection LSH; at most
-    2 * window * tables candidates per route.
-
-    A bucket larger than ``bucket_rows`` (many equal or near-equal
-    fingerprints) is split by a hash of the route key into chunks of about
-    that size, so no window partition grows with the data; the bucket sizes
-    come from a grouped count of at most ``tables * 2**bits`` rows.
+    2 * window * tables candidates per route. Neighbours are taken from the whole ordered bucket; raise ``bits`` with
+    the number of routes to keep buckets small.
     """
     planes = _planes(tables * bits + tables, seed)
     v = F.col("route_vector")
@@ -95,21 +87,17 @@ def lsh_candidates(vecs: DataFrame, tables: int = 8, bits: int = 6, window: int
         for c in bits_t[1:]:
             code = code + c
         sig.append(F.struct(F.lit(t).alias("t"), code.alias("code"), proj[tables * bits + t].alias("order")))
-    rows = vecs.select(*ROUTE_KEY, "route_vector", F.explode(F.array(*sig)).alias("s")).select(
-        *ROUTE_KEY, "route_vector", "s.t", "s.code", "s.order")
-    sizes = rows.groupBy("t", "code").agg(F.count(F.lit(1)).alias("_size"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(bucket_rows))).cast("long")
-    rows = rows.join(F.broadcast(sizes), ["t", "code"]).withColumn(
-        "chunk", F.pmod(F.xxhash64(*ROUTE_KEY), chunks)).drop("_size")
-    w = Window.partitionBy("t", "code", "chunk").orderBy("order", *ROUTE_KEY).rowsBetween(-window, window)
-    me = F.struct(*[F.col(c).alias(c) for c in ROUTE_KEY], F.col("route_vector").alias("v"))
-    near = rows.select(*ROUTE_KEY, "route_vector", F.collect_list(me).over(w).alias("_near"))
-    cand = near.select(*ROUTE_KEY, "route_vector", F.explode("_near").alias("c"))
+    rows = vecs.select(*ROUTE_KEY, F.explode(F.array(*sig)).alias("s"))
+    w = Window.partitionBy("s.t", "s.code").orderBy("s.order", *ROUTE_KEY).rowsBetween(-window, window)
+    near = rows.select(*ROUTE_KEY, F.collect_list(F.struct(*ROUTE_KEY)).over(w).alias("c")).withColumn("c", F.explode("c"))
+    pairs = near.select(*ROUTE_KEY, F.col("c.route_date").alias("other_date"), F.col("c.vehicle_id").alias("other_vehicle"))
+    pairs = pairs.filter((F.col("other_date") != F.col("route_date")) | (F.col("other_vehicle") != F.col("vehicle_id")))
+    other = vecs.select(F.col("route_date").alias("other_date"), F.col("vehicle_id").alias("other_vehicle"),
+                        F.col("route_vector").alias("other_vector"))
     return (
-        cand.filter((F.col("c.route_date") != F.col("route_date")) | (F.col("c.vehicle_id") != F.col("vehicle_id")))
-        .select(*ROUTE_KEY, F.col("c.route_date").alias("other_date"), F.col("c.vehicle_id").alias("other_vehicle"),
-                _cosine(F.col("route_vector"), F.col("c.v")).alias("similarity"))
-        .dropDuplicates([*ROUTE_KEY, "other_date", "other_vehicle"])
+        pairs.distinct().join(vecs, ROUTE_KEY).join(other, ["other_date", "other_vehicle"])
+        .select(*ROUTE_KEY, "other_date", "other_vehicle",
+                _cosine(F.col("route_vector"), F.col("other_vector")).alias("similarity"))
     )
 
 

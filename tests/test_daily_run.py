@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from fleet_data import data_root
 from fleetkit.plans import daily_run as R
 
 START, END = dt.date(2026, 1, 5), dt.date(2026, 1, 18)
@@ -24,6 +24,20 @@ def test_run_publishes_every_table(spark, tmp_path):
     assert summary.set_index("table_name").loc["routes_optimized", "rows"] == routes.count()
 
 
+def test_days_add_up_and_empty_tables_are_published(spark, tmp_path):
+    """On the first day every order is served; the second day leaves the first one's tables and documents in place."""
+    src, out = os.path.join(data_root(), "sf0.001"), str(tmp_path)
+    for day in (dt.date(2026, 1, 12), dt.date(2026, 1, 13)):
+        summary = R.full_daily_run(spark, src, out, day, day).toPandas().set_index("table_name")
+        for table in summary.index:
+            rows = spark.read.text if table == R.ORDER_DOCUMENTS else spark.read.parquet
+            if summary.loc[table, "rows"]:
+                assert rows(os.path.join(out, table)).count() >= summary.loc[table, "rows"]
+    for table in ("routes_optimized", "optimized_stops", "route_savings"):
+        assert spark.read.parquet(os.path.join(out, table)).select("route_date").distinct().count() == 2
+    assert spark.read.text(os.path.join(out, R.ORDER_DOCUMENTS)).select("delivery_date").distinct().count() == 2
+
+
 def test_failing_step_publishes_nothing(spark, tmp_path):
     src = os.path.join(data_root(), "odd")
     out = str(tmp_path)

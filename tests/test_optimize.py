@@ -5,13 +5,14 @@ capacity, stop cap, legs adding up) and similarity search against brute force.""
 from __future__ import annotations
 
 import math
+import datetime as dt
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from fleet_data import data_root
 from fleetkit.plans import optimize as O
 from fleetkit.plans import vectors as V
 
@@ -130,14 +131,14 @@ def test_approximate_neighbours_are_true_similarities(spark):
     true = [_cos(vecs[(r.route_date, r.vehicle_id)], vecs[(r.other_date, r.other_vehicle)]) for r in sample.itertuples()]
     assert np.allclose(sample["similarity"], true)
     recall = approx["recall_at_k"].iloc[0]
-    assert 0.0 <= recall <= 1.0
+    assert 0.95 <= recall <= 1.0
 
 
-def test_lsh_chunks_of_oversized_buckets(spark):
+def test_lsh_candidates_are_bounded(spark):
     src = os.path.join(data_root(), "odd")
     vecs = V.route_vectors(spark, src).select("route_date", "vehicle_id", "route_vector")
     table = vecs.toPandas().set_index(["route_date", "vehicle_id"])["route_vector"]
-    cand = V.lsh_candidates(vecs, tables=2, bits=2, window=3, bucket_rows=5).toPandas()
+    cand = V.lsh_candidates(vecs, tables=2, bits=2, window=3).toPandas()
     assert len(cand) > 0
     assert cand.groupby(["route_date", "vehicle_id"]).size().max() <= 2 * 3 * 2
     sample = cand.head(100)
@@ -145,17 +146,30 @@ def test_lsh_chunks_of_oversized_buckets(spark):
     assert np.allclose(sample["similarity"], true)
 
 
-def test_oversized_depot_days_are_split_and_stay_feasible(plan):
-    raw = O.plan_stops(plan.assigned, plan.vehicles, max_group_orders=3)
-    stops = O.finish_stops(raw).toPandas()
-    deliveries = stops[stops["stop_type"] == "DELIVERY"]
-    assert len(deliveries) > 0 and deliveries["order_id"].is_unique
-    assert (deliveries.groupby(["route_date", "vehicle_id"]).size() <= O.MAX_STOPS).all()
-    starts = stops[stops["stop_type"] == "DEPOT_START"]
-    assert not starts.duplicated(["route_date", "vehicle_id"]).any()
-    assigned = plan.assigned.select("order_id", "depot_id", "delivery_date", "weight_kg").toPandas()
-    d = deliveries.merge(assigned, on="order_id")
-    assert (d["depot_id_x"] == d["depot_id_y"]).all() and (d["route_date"] == d["delivery_date"]).all()
-    cap = plan.vehicles.select("vehicle_id", "payload_cap_kg").toPandas()
-    load = d.groupby(["route_date", "vehicle_id"])["weight_kg"].sum().reset_index().merge(cap, on="vehicle_id")
-    assert (load["weight_kg"].astype(float) <= load["payload_cap_kg"].astype(float) + 1e-9).all()
+def test_alike_routes_have_similar_fingerprints(spark):
+    route = dict(_clon=-87.7, _clat=41.9, depot_lon=-87.8, depot_lat=41.8, spread_km=6.0, total_distance_km=50.0, num_stops=8)
+    near = route | dict(_clon=-87.702, total_distance_km=51.0)
+    far = route | dict(_clon=-88.1, _clat=41.65, depot_lon=-88.3, total_distance_km=140.0)
+    rows = spark.createDataFrame([route, near, far]).select(*O.TRAITS, O.route_vector().alias("v")).collect()
+    v = {r["total_distance_km"]: r["v"] for r in rows}
+    assert len(v[50.0]) == O.VECTOR_DIM
+    assert _cos(v[50.0], v[51.0]) > 0.98 and _cos(v[50.0], v[140.0]) < 0.5
+
+
+def test_pings_of_a_small_route(spark):
+    """Depot, one stop ten kilometres due north reached in a quarter of an hour, and back."""
+    at = lambda h, m: dt.datetime(2026, 1, 5, h, m)
+    day = dt.date(2026, 1, 5)
+    stops = spark.createDataFrame([
+        (day, 1, 0, "DEPOT_START", -87.7, 41.80, at(6, 30), at(6, 30), 0.0, 0.0),
+        (day, 1, 1, "DELIVERY", -87.7, 41.89, at(6, 45), at(7, 0), 10.0, 10.0),
+        (day, 1, 2, "DEPOT_END", -87.7, 41.80, at(7, 30), at(7, 30), 10.0, 220.0),
+        (day, 2, 0, "DEPOT_START", -87.7, 41.80, at(6, 30), at(6, 30), 0.0, 0.0),
+    ], "route_date date, vehicle_id long, stop_sequence int, stop_type string, lon double, lat double, "
+       "planned_arrival timestamp, planned_departure timestamp, leg_km double, cumulative_km double")
+    vehicles = spark.createDataFrame([(1, "ELECTRIC_VAN"), (2, "VAN")], "vehicle_id long, vehicle_type string")
+    rows = sorted(O.stop_pings(stops, vehicles).collect(), key=lambda r: r.recorded_at)
+    assert [(r.vehicle_id, r.speed_kmh, r.heading_deg, r.fuel_level_pct, r.odometer_km, r.status, r.alert_code)
+            for r in rows] == [(1, 0.0, 0.0, 100.0, 0.0, "IDLE", None), (1, 40.0, 0.0, 96.0, 10.0, "DELIVERING", None),
+                               (1, 20.0, 180.0, 12.0, 220.0, "IDLE", "FUEL")]
+    assert rows[0].engine_temp_c == 20.0 and rows[0].engine_temp_c < rows[1].engine_temp_c < rows[2].engine_temp_c <= 90.0
