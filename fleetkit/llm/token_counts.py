@@ -5,6 +5,9 @@ encodings are spliced where both start a token right after white space and then
 white space they share: no token of such a vocabulary reaches over white space, so what follows does not depend on
 what came before. Where the encodings do not align (no white space in the overlap, for example), the overlap is
 widened, and the chunks with it, until they do or the rest of the text is one chunk.
+
+By the same rule the words of a shorter document, parted by white space, are encoded on their own, and a task remembers
+how many tokens the words it met have. Most words of a corpus are repeats, and looking one up is far cheaper.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from fleetkit.llm.tables import read
 
 CHUNK = 1 << 15         # characters encoded at once
 OVERLAP = 1 << 8        # characters that neighbouring chunks share at first
-BATCH_CHARS = 1 << 17   # characters of short documents handed to the tokenizer at once
+REMEMBERED = 1 << 20    # words whose token counts a task keeps
 CONTEXT_TOKENS = 2048   # longest training sequence
 VOCABULARY = "word_bpe_49k.json"
 
@@ -70,30 +73,32 @@ def encode_long(text: str, encode: Callable[[str], Encoded], chunk: int = CHUNK,
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
+    """The tokenizer, and the token counts of words that it has encoded so far in this worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task per core
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    return Tokenizer.from_str(definition), {}
 
 
 def _lengths(texts: list[str], definition: str, chunk: int) -> Iterator[int]:
-    tokenizer = _tokenizer(definition)
+    tokenizer, known = _tokenizer(definition)
 
     def encode(text: str) -> Encoded:
         found = tokenizer.encode(text, add_special_tokens=False)
         return np.array(found.ids, np.int64), np.array([o[0] for o in found.offsets], np.int64)
 
-    waiting, chars = [], 0
     for text in texts:
-        if len(text) > chunk or chars + len(text) > BATCH_CHARS:
-            yield from map(len, tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
-            waiting, chars = [], 0
         if len(text) > chunk:
             yield sum(map(len, encode_long(text, encode, chunk)))
-        else:
-            waiting.append(text)
-            chars += len(text)
-    yield from map(len, tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
+            continue
+        words = text.replace("\n", " ").split(" ")
+        if new := [w for w in set(words) if w not in known]:
+            if len(known) > REMEMBERED:
+                known.clear()
+                new = list(set(words))
+            starts = np.cumsum([0, *(len(w) + 1 for w in new)])
+            known.update(zip(new, np.diff(np.searchsorted(encode(" ".join(new))[1], starts)).tolist()))
+        yield sum(map(known.__getitem__, words))
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", chunk: int = CHUNK
