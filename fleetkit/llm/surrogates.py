@@ -100,7 +100,8 @@ def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
     for i, c in enumerate(value):
         fixed = i >= keep if kind == "email" else i < keep
         n = next(draw)
-        out.append(c if fixed or not c.isalnum() else str(n % 10) if c.isdigit() else chr(
+        masked = kind == "secret" and attempt > 0     # signs alone would leave nothing to draw
+        out.append(c if fixed or not (masked or c.isalnum()) else str(n % 10) if c.isdigit() else chr(
             (ord("A") if c.isupper() else ord("а") if "а" <= c <= "я" else ord("a")) + n % 26))
     if kind == "card" and _luhn(value) == 0:
         out[-1] = next(d for d in "0123456789" if _luhn("".join(out[:-1]) + d) == 0)
