@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetkit.llm.simhash import near_duplicates
 from fleetkit.llm.tables import fresh, read
 from fleetkit.llm.words import Words, byte_class, slices, span_hashes, split_words
 
@@ -28,7 +29,6 @@ MODEL_STEMS = 50_000        # stems that the model keeps at most, the surest one
 PRIOR = 10_000              # documents' worth of stems that the prior weighs
 DEVIATIONS = 2.5
 DRIFT = 0.1
-OPENING_WORDS = 8
 REJECT = 0.3
 
 LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
@@ -65,15 +65,17 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         rows: int = TRAINING_ROWS) -> Model:
     """A model of at most ``rows`` labelled documents, chosen by a hash of their key.
 
-    Documents that begin with the same ``OPENING_WORDS`` words count once: copies of one toxic text would make all its
-    words look toxic. Rows without a label are not used; without toxic or without clean documents, no stem is toxic.
+    Copies and near copies with the same label count once: copies of one toxic text would make all its words look
+    toxic. Texts that only share a part, such as their opening, all count. Rows without a label are not used; without toxic or without clean documents, no stem is toxic.
     """
     named = fresh("key")
     chosen = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias(named), (F.col(label) > 0).alias("toxic")).orderBy(F.xxhash64(named), named).limit(rows)
-    known = docs.join(F.broadcast(chosen), docs[key] == chosen[named]).select(F.struct(docs[text], "toxic").alias("row"))
-    opening = F.substring_index(f"row.{text}", " ", OPENING_WORDS)
-    known = known.groupBy(opening).agg(F.min("row").alias("row")).select("row.*")
+    known = docs.join(F.broadcast(chosen), docs[key] == chosen[named]).select(
+        docs[text].alias("text"), "toxic", F.xxhash64(docs[text]).alias("id"))
+    group = near_duplicates(known, "id", "text").select("id", "component_id").distinct()
+    first = known.select("id", "toxic").join(group, "id").groupBy("component_id", "toxic").agg(F.min("id").alias("id"))
+    known = known.join(first, ["id", "toxic"], "left_semi").dropDuplicates(["id", "toxic"]).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -62,3 +62,13 @@ def test_without_labels_nothing_is_toxic(corpus):
     docs, labels, _ = corpus
     assert without_toxic(docs, fit(docs, labels.filter("toxic = 0"))).count() == 903
     assert without_toxic(docs.filter("false"), fit(docs, labels.filter("false"))).count() == 0
+
+
+def test_texts_with_the_same_opening_all_count(spark, documents):
+    rng = random.Random(2)    # made-up words and insults
+    texts = ["all pages of this site begin with these words " + " ".join(
+        [f"w{rng.choice('aeiou')}{rng.choice('bcdfg')}" for _ in range(30)] + ["zounderhead"] * (i % 4 == 0)) for i in range(400)]
+    docs = documents(texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    rows = toxic_passages(docs, fit(docs, labels)).filter("doc_id >= 300").collect()
+    assert [r.doc_id for r in rows if (r.score >= 0.3) != (r.doc_id % 4 == 0)] == []
