@@ -2,8 +2,8 @@
 
 Mentions are found in whole texts. Mentions that only differ in writing (an address in capitals, a number with other
 punctuation) are one entity, and an entity has one keyed surrogate in all documents, so who is who stays readable while
-nobody is. A surrogate has the kind, script, length and punctuation of what it replaces, and a name that follows a title
-keeps its gender. Surrogates are checked against each other and against all real values of their kind; those that
+nobody is. Names are detected after titles, and then replaced wherever the document has them. A surrogate has the kind,
+script, length and punctuation of what it replaces, and a given name keeps the gender that its titles tell. Surrogates are checked against each other and against all real values of their kind; those that
 collide are drawn anew until every entity has its own.
 """
 
@@ -40,6 +40,7 @@ _NUMBERS = {
                         r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"),
 }
 _DIGIT = re.compile(r"\d")
+_WORD = re.compile(r"[^\W\d_]+")
 
 #: Consonants and vowels that names are made of, and how male and female given names end.
 SYLLABLES = {"latin": ("bdfgklmnprstv", "aeiou", "o", "a"), "cyrillic": ("бвгдклмнпрст", "аеиоу", "н", "а")}
@@ -49,7 +50,8 @@ class Mention(NamedTuple):
     low: int
     high: int
     kind: str
-    value: str      # alike for all ways to write the entity
+    value: str          # alike for all ways to write the entity
+    gender: str = ""    # of a given name, if its title tells
 
 
 def mentions(text: str) -> list[Mention]:
@@ -63,11 +65,17 @@ def mentions(text: str) -> list[Mention]:
                 low, high = m.span(1) if m.lastindex else m.span()
                 value = re.sub(r"\D", "", m[0]) if kind in ("card", "phone") else text[low:high]
                 found.append(Mention(low, high, kind, value))
+    genders: dict[str, set[str]] = {}
     for m in _NAME.finditer(text):
-        words = list(re.finditer(r"[^\W\d_]+", m[2]))
+        words = _WORD.findall(m[2])
         for i, word in enumerate(words):
-            kind = "family" if i == len(words) - 1 else f"given {_GENDER[m[1]]}"
-            found.append(Mention(m.start(2) + word.start(), m.start(2) + word.end(), kind, word[0].lower()))
+            told = _GENDER[m[1]] if i < len(words) - 1 else "any"
+            genders.setdefault(word.lower(), set()).update({told} - {"any"})
+    if genders:
+        for m in _WORD.finditer(text):
+            if m[0][0].isupper() and (value := m[0].lower()) in genders:
+                told = genders[value]
+                found.append(Mention(*m.span(), "name", value, "both" if len(told) > 1 else "".join(told)))
     kept: list[Mention] = []
     for mention in sorted(found, key=lambda m: (m.low, -m.high)):
         if not kept or mention.low >= kept[-1].high:
@@ -79,8 +87,8 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
-def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
-    """The keyed replacement of an entity; other attempts give other ones."""
+def surrogate(kind: str, value: str, attempt: int = 0, gender: str = "", key: bytes = KEY) -> str:
+    """The keyed replacement of an entity; other attempts give other ones. ``gender`` only shapes how a name ends."""
     def stream() -> Iterator[int]:
         block = 0
         while True:
@@ -88,11 +96,11 @@ def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
             block += 1
 
     draw = stream()
-    if kind == "family" or kind.startswith("given"):
+    if kind == "name":
         consonants, vowels, male, female = SYLLABLES["cyrillic" if "а" <= value[0] <= "я" else "latin"]
         body = "".join(consonants[next(draw) % len(consonants)] + vowels[next(draw) % len(vowels)]
                        for _ in range(max(2, len(value) // 2) + attempt // 4))
-        return body + "r" + {"given male": male, "given female": female}[kind] if kind.endswith("male") else body
+        return body + "r" + {"male": male, "female": female}[gender] if gender in ("male", "female") else body
     if kind == "address":
         return ".".join(str(next(draw) % 254 + 1) for _ in range(4))
     keep = len("AKIA") if value.startswith("AKIA") else value.rfind(".") if kind == "email" else 1 if kind == "card" else 0
@@ -113,17 +121,17 @@ def _written_like(mention: str, kind: str, new: str) -> str:
     if kind in ("card", "phone"):
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
-    if kind == "family" or kind.startswith("given"):
+    if kind == "name":
         return new.upper() if mention.isupper() else new.capitalize()
     return new.upper() if kind == "email" and mention.isupper() else new
 
 
 def _assigned(entities: DataFrame) -> DataFrame:
-    """(kind, value, new): a surrogate for every entity that no other one has and that is no entity itself."""
+    """(kind, value, new): a surrogate for every entity (kind, value, gender) that no other one has and that is no entity itself."""
     draw = F.udf(surrogate)
     done, waiting = None, entities
     for attempt in range(MOST_ATTEMPTS):
-        tried = waiting.withColumn("new", draw("kind", "value", F.lit(attempt)))
+        tried = waiting.withColumn("new", draw("kind", "value", F.lit(attempt), "gender"))
         free = staged(tried).join(entities.select("kind", F.col("value").alias("new")), ["kind", "new"], "left_anti")
         if done is not None:
             free = free.join(done.select("kind", "new"), ["kind", "new"], "left_anti")
@@ -144,11 +152,11 @@ def with_surrogates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted({(m.kind, m.value) for m in mentions(t.as_py() or "")}) for t in batch.column(1)]
+            found = [sorted({m[2:] for m in mentions(t.as_py() or "")}) for t in batch.column(1)]
             rows = pa.array([i for i, own in enumerate(found) for _ in own], pa.int64())
             pairs = [pair for own in found for pair in own]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), *(
-                pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1))], names=["doc", "kind", "value"])
+                pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1, 2))], names=["doc", "kind", "value", "gender"])
 
     def having(wanted: bool):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,10 +179,12 @@ def with_surrogates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
     kind = docs.schema[key].dataType.simpleString()
-    held = staged(docs.select(key, text).mapInArrow(find, f"doc {kind}, kind string, value string").distinct())
-    assigned = _assigned(staged(held.select("kind", "value").distinct()))
+    held = staged(docs.select(key, text).mapInArrow(find, f"doc {kind}, kind string, value string, gender string").distinct())
+    told = F.collect_set(F.nullif("gender", F.lit("")))      # a name that goes with both genders shows none
+    assigned = _assigned(staged(held.groupBy("kind", "value").agg(
+        F.when(F.size(told) == 1, F.get(told, F.lit(0))).otherwise("").alias("gender"))))
     doc, known = fresh("doc"), fresh("known")
-    by_doc = held.join(assigned, ["kind", "value"]).groupBy(F.col("doc").alias(doc)).agg(
+    by_doc = held.select("doc", "kind", "value").distinct().join(assigned, ["kind", "value"]).groupBy(F.col("doc").alias(doc)).agg(
         F.collect_list(F.struct("kind", "value", "new")).alias(known))
     changed = docs.mapInArrow(having(True), docs.schema).join(by_doc, F.col(f"`{key}`").eqNullSafe(F.col(doc))).drop(doc)
     return docs.mapInArrow(having(False), docs.schema).unionAll(changed.mapInArrow(replace, docs.schema))
