@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,10 +37,16 @@ _NUMBERS = {
     "secret": re.compile(r"\b(?:AKIA[0-9A-Z]{16}\b|(?i:password|passwd|token|secret|api_?key)\s{0,2}[=:]\s{0,2}[\"']?([^\s\"']{6,}))"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"),
     "card": re.compile(r"(?<![\w+.])[3-6]\d{3}[ -]?(?:\d{4}[ -]?){2}\d{1,7}(?!\w)"),
+    "social security": re.compile(r"(?<![\w+.-])(?!000|666|9)\d{3}(?:-(?!00)\d\d-| (?!00)\d\d )(?!0000)\d{4}(?![\w-])"),
     "phone": re.compile(r"(?<![\w+.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}"
                         r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"),
 }
+#: Mastercard numbers from 2221 to 2720 and American Express ones in groups of 4, 6 and 5, if their check digit is right.
+_CHECKED_CARD = re.compile(r"(?<![\w+.])(?:2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)(?:[ -]?\d{4}){3}"
+                           r"|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\w)")
+_COLONS = re.compile(r"(?<![\w:.])[\da-fA-F]{0,4}:[\da-fA-F]{0,4}:[\da-fA-F:]*(?:(?:\.\d{1,3}){3})?(?![\w:])")
 _DIGIT = re.compile(r"\d")
+DIGITS = ("card", "phone", "social security")      # kinds that are the same number with any punctuation
 _WORD = re.compile(r"[^\W\d_]+")
 
 #: Consonants and vowels that names are made of, and how male and female given names end.
@@ -54,6 +61,16 @@ class Mention(NamedTuple):
     gender: str = ""    # of a given name, if its title tells
 
 
+def _ipv6(written: str) -> str | None:
+    """The shortest way to write an IPv6 address; None for other text with colons, such as times and C++ names."""
+    if not _DIGIT.search(written) and written.count(":") < 3:
+        return None
+    try:
+        return str(IPv6Address(written))
+    except ValueError:
+        return None
+
+
 def mentions(text: str) -> list[Mention]:
     """Personal data in ``text``, in order and without overlaps; of two that overlap the earlier, then longer one."""
     found = []
@@ -63,8 +80,16 @@ def mentions(text: str) -> list[Mention]:
         for kind, pattern in _NUMBERS.items():
             for m in pattern.finditer(text):
                 low, high = m.span(1) if m.lastindex else m.span()
-                value = re.sub(r"\D", "", m[0]) if kind in ("card", "phone") else text[low:high]
+                value = re.sub(r"\D", "", m[0]) if kind in DIGITS else text[low:high]
                 found.append(Mention(low, high, kind, value))
+        for m in _CHECKED_CARD.finditer(text):
+            if _luhn(value := re.sub(r"\D", "", m[0])) == 0:
+                found.append(Mention(*m.span(), "card", value))
+    if ":" in text:
+        for m in _COLONS.finditer(text):
+            tail = 1 if m[0].endswith(":") and not m[0].endswith("::") else 0      # a colon after the address
+            if value := _ipv6(m[0][:len(m[0]) - tail]):
+                found.append(Mention(m.start(), m.end() - tail, "ipv6", value))
     genders: dict[str, set[str]] = {}
     for m in _NAME.finditer(text):
         words = _WORD.findall(m[2])
@@ -103,7 +128,11 @@ def surrogate(kind: str, value: str, attempt: int = 0, gender: str = "", key: by
         return body + "r" + {"male": male, "female": female}[gender] if gender in ("male", "female") else body
     if kind == "address":
         return ".".join(str(next(draw) % 254 + 1) for _ in range(4))
-    keep = len("AKIA") if value.startswith("AKIA") else value.rfind(".") if kind == "email" else 1 if kind == "card" else 0
+    if kind == "ipv6":
+        return str(IPv6Address(bytes([0x20 + next(draw) % 32, *(next(draw) for _ in range(15))])))
+    keep = len("AKIA") if value.startswith("AKIA") else value.rfind(".") if kind == "email" else 0
+    if kind == "card":
+        keep = 4 if value[0] == "2" else 2 if value[:2] in ("34", "37") else 1      # what tells the maker
     out = []
     for i, c in enumerate(value):
         fixed = i >= keep if kind == "email" else i < keep
@@ -118,12 +147,12 @@ def surrogate(kind: str, value: str, attempt: int = 0, gender: str = "", key: by
 
 def _written_like(mention: str, kind: str, new: str) -> str:
     """``new`` with the punctuation and capitals of the mention that it replaces."""
-    if kind in ("card", "phone"):
+    if kind in DIGITS:
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
     if kind == "name":
         return new.upper() if mention.isupper() else new.capitalize()
-    return new.upper() if kind == "email" and mention.isupper() else new
+    return new.upper() if kind in ("email", "ipv6") and mention.isupper() else new
 
 
 def _assigned(entities: DataFrame) -> DataFrame:
