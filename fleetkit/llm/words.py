@@ -93,9 +93,10 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         low = high
 
 
-def split_words(data: np.ndarray, borders: np.ndarray, is_word: np.ndarray) -> Words:
-    """Words (longest runs of ``is_word`` bytes) of lower-cased texts; no word crosses a border."""
-    data = LOWER[data]
+def split_words(data: np.ndarray, borders: np.ndarray, is_word: np.ndarray, fold: bool = True) -> Words:
+    """Words (longest runs of ``is_word`` bytes) of lower-cased texts, or of texts as they are without ``fold``; no word
+    crosses a border."""
+    data = LOWER[data] if fold else data
     inside = is_word[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
