@@ -155,59 +155,60 @@ def _digests(paths: DataFrame, key: str, kind: str) -> DataFrame:
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None, key: str = "conv_id") -> DataFrame:
     """(key, path, sizes) for each conversation: digests of its first 1, 2, ... turns, and characters of each turn.
 
-    Turns (columns ``turn``, ``role``, ``text``) are ordered by ``turn``, null first, then by role and text; a null role
-    or text counts as empty. Rows with a null key belong to no conversation. ``conversations`` may name further keys,
-    which have no turns. A conversation is one row of 20 bytes a turn; its texts are not gathered.
+    Turns (columns ``turn``, ``role``, ``text``) are ordered by ``turn``, null first, and in a fixed order where it is
+    equal; a null role or text counts as empty. Rows with a null key belong to no conversation. ``conversations`` may name
+    further keys, which have no turns. A conversation is one row of 20 bytes a turn; its texts are not gathered.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    turn = F.struct(F.col("turn"), role, text)
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(turn))
-    # The length of the role parts it from the text.
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
-    rows = turns.filter(F.col(key).isNotNull()).select(key, F.struct(
-        rank.alias("at"), digest.alias("turn"), F.length(text).alias("size")).alias("part"))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))    # the length parts the role from the text
+    rows = turns.select(key, F.struct("turn", digest.alias("digest"), F.length(text).alias("size")).alias("part"))
     if conversations is not None:
-        rows = rows.unionByName(conversations.select(key).filter(F.col(key).isNotNull()).distinct(), allowMissingColumns=True)
-    parts = rows.groupBy(key).agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    return _digests(parts.select(key, "parts.turn", "parts.size"), key, turns.schema[key].dataType.simpleString())
+        rows = rows.unionByName(conversations.select(key).distinct(), allowMissingColumns=True)
+    parts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return _digests(parts.select(key, "parts.digest", "parts.size"), key, turns.schema[key].dataType.simpleString())
 
 
 def conversation_trie(paths: DataFrame, key: str = "conv_id") -> DataFrame:
-    """The trie of :func:`conversation_paths`, one row for each distinct beginning of conversations, the empty one first.
+    """The trie of :func:`conversation_paths`, one row for each distinct beginning of conversations, also the empty one.
 
     ``node`` and ``above`` are the digests of the beginning and of the one a turn shorter (null for the root), ``depth``
-    its turns, ``first`` the smallest key of the ``n_convs`` conversations that begin so, ``n_children`` the beginnings a
-    turn longer. Over all beginnings that go on from it, itself included, ``n_leaves`` counts those that no conversation
-    continues, and ``saved`` the characters of last turns that a copy per conversation would hold in excess. A table
-    without conversations has no nodes.
+    its turns, ``first`` the smallest key of the ``n_convs`` conversations that begin so, ``above_first`` that of the one
+    above, ``n_children`` the number of beginnings a turn longer. Over all beginnings that go on from it, itself included,
+    ``n_leaves`` counts those that no conversation continues, and ``saved`` the characters of last turns that a copy for
+    each conversation would hold in excess. Without conversations there are no nodes. ``paths`` are read several times.
     """
     kind = paths.schema[key].dataType.simpleString()
-    paths = staged(paths)
     distinct = paths.groupBy("path").agg(F.count("*").alias("n"), F.min(key).alias("first"))
     nodes = _combined(distinct, [operator.add, min], ["long", kind]).groupBy("depth", "node", "above").agg(
         F.sum("a").alias("n_convs"), F.min("b").alias("first"))
-    children = nodes.groupBy("above").agg(F.count("*").alias("n_children")).withColumnRenamed("above", "node")
-    nodes = staged(nodes.join(children, "node", "left").fillna(0, ["n_children"]))
-
-    # A node belongs to its first conversation, so a conversation owns the last part of its path. What it owns counts for
-    # the nodes above that part, which the trie adds up, and within the part from below.
-    own = nodes.groupBy("first").agg(F.min("depth").alias("top"), F.sort_array(F.collect_list(
-        F.struct("depth", "node", "n_convs", "n_children"))).alias("own"))
-    owned = paths.select(F.col(key).alias("first"), "path", "sizes").join(own, "first")
-    size = F.coalesce(F.get("sizes", F.col("part.depth") - 1), F.lit(0))
-    row = owned.select("first", "top", "path", "sizes", F.explode("own").alias("part")).select(
-        "first", "top", "path", "part.*", ((F.col("part.n_convs") - 1) * size).alias("saves"),
-        (F.col("part.n_children") == 0).cast("long").alias("leaf"))
-    below = Window.partitionBy("first").orderBy(F.desc("depth"))
-    row = row.withColumns({"saves": F.sum("saves").over(below), "leaf": F.sum("leaf").over(below)})
-    tops = row.filter("depth = top AND top > 0").select(
-        F.slice("path", F.lit(1), F.col("top") - 1).alias("path"), "saves", "leaf")
+    nodes = staged(nodes)
+    children = nodes.groupBy(F.col("above").alias("node")).agg(F.count("*").alias("n_children"))
+    nodes = nodes.join(children, "node", "left").fillna(0, ["n_children"])
+
+    # A node belongs to its first conversation, so a conversation owns the last part of its path. The sums of that part
+    # count for all nodes above it, which the trie adds up, and within the part from the end on.
+    own = nodes.groupBy("first").agg(F.sort_array(F.collect_list(F.struct("depth", "node", "n_convs", "n_children"))).alias("own"))
+    owned = paths.select(F.col(key).alias("first"), "path", "sizes").join(own, "first").select(
+        "first", "path", F.col("own")[0]["depth"].alias("top"), F.transform("own", lambda n: F.struct(
+            n["depth"].alias("depth"), n["node"].alias("node"), (n["n_children"] == 0).cast("long").alias("leaf"),
+            ((n["n_convs"] - 1) * F.coalesce(F.get("sizes", n["depth"] - 1), F.lit(0))).alias("saves"))).alias("own"))
+    owned = staged(owned)
+
+    def total(name: str) -> Column:
+        return F.aggregate(f"own.{name}", F.lit(0).cast("long"), operator.add).alias(name)
+
+    tops = owned.filter("top > 0").select(F.slice("path", F.lit(1), F.col("top") - 1).alias("path"), total("saves"), total("leaf"))
     above = _combined(tops, [operator.add, operator.add], ["long", "long"]).groupBy("node").agg(
         F.sum("a").alias("a"), F.sum("b").alias("b"))
-    sums = row.select("node", "saves", "leaf").join(above, "node", "left").select(
+    onwards = Window.partitionBy("first").orderBy(F.desc("depth"))
+    sums = owned.select("first", F.inline("own")).select(
+        "node", F.sum("saves").over(onwards).alias("saves"), F.sum("leaf").over(onwards).alias("leaf"))
+    sums = sums.join(above, "node", "left").select(
         "node", (F.col("leaf") + F.coalesce("b", F.lit(0))).alias("n_leaves"),
         (F.col("saves") + F.coalesce("a", F.lit(0))).alias("saved"))
-    return nodes.join(sums, "node").select("node", "above", "depth", "first", "n_convs", "n_children", "n_leaves", "saved")
+    parents = nodes.select(F.col("node").alias("above"), F.col("first").alias("above_first"))
+    return nodes.join(sums, "node").join(parents, "above", "left").select(
+        "node", "above", "depth", "first", "above_first", "n_convs", "n_children", "n_leaves", "saved")
 
 
 def path_end(path: str = "path") -> Column:
