@@ -40,6 +40,7 @@ SPEED_LIMIT_KMH = 90.0
 
 IDLE_GAP_SECONDS = 600          # a gap longer than this between idle pings starts a new session
 DWELL_CAP_SECONDS = 900         # a ping lasts until the next one, at most this long
+ALERT_WINDOW_MIN, ALERT_SLIDE_MIN = 15, 5
 RESAMPLE_SECONDS = 300          # resampled track every five minutes
 LATE_AFTER_SECONDS = 3600       # a ping received more than an hour after recording is late
 MICROS = 1_000_000
@@ -206,15 +207,21 @@ FROM pings GROUP BY 1, 2
 """
 
 
-def alerts_sliding_window(spark: SparkSession, src: str, length_min: int = 15, slide_min: int = 5) -> DataFrame:
-    """Threshold alerts per vehicle in windows of ``length_min`` sliding every ``slide_min`` minutes.
+def alerts_sliding_window(spark: SparkSession, src: str, length_min: int = ALERT_WINDOW_MIN, slide_min: int = ALERT_SLIDE_MIN
+                          ) -> DataFrame:
+    """Threshold alerts per vehicle in windows of ``length_min`` sliding every ``slide_min`` minutes."""
+    return sliding_alert_counts(distinct_pings(FleetTables(spark, src).telemetry), length_min, slide_min)
+
+
+def sliding_alert_counts(pings: DataFrame, length_min: int = ALERT_WINDOW_MIN, slide_min: int = ALERT_SLIDE_MIN) -> DataFrame:
+    """Threshold alerts of distinct pings, per vehicle and sliding window.
 
     Each alert is placed in the windows that cover it (length/slide of
     them) by arithmetic on its timestamp, then counted with one grouped
     aggregate.
     """
     slide, n = slide_min * 60 * MICROS, length_min // slide_min
-    alerts = alert_classification(spark, src)
+    alerts = classify_alerts(pings)
     last_start = F.floor(_micros("recorded_at") / F.lit(slide)) * F.lit(slide)
     w = alerts.withColumn("_s", F.explode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
                                                       lambda k: last_start - k * F.lit(slide))))
@@ -245,15 +252,19 @@ FROM w GROUP BY vehicle_id, s
 
 # ------------------------------------------------------------ idle sessions
 def idle_sessions(spark: SparkSession, src: str, gap_seconds: int = IDLE_GAP_SECONDS) -> DataFrame:
-    """Runs of idle pings per vehicle split where consecutive idle pings are more than ``gap_seconds`` apart.
+    """Runs of idle pings per vehicle split where consecutive idle pings are more than ``gap_seconds`` apart."""
+    return idle_runs(distinct_pings(FleetTables(spark, src).telemetry), gap_seconds)
+
+
+def idle_runs(pings: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS) -> DataFrame:
+    """The idle sessions among distinct pings.
 
     A ping starts a session when the previous idle ping is too far back and
     ends one when the next is too far ahead. The i-th start of a vehicle
     pairs with its i-th end; ping counts come from the running ping index.
     Every step is hour-bucketed, so a vehicle idling all day is spread out.
     """
-    idle = distinct_pings(FleetTables(spark, src).telemetry).filter(norm_code("status") == "IDLE").select(
-        "vehicle_id", "recorded_at", "telemetry_id")
+    idle = pings.filter(norm_code("status") == "IDLE").select("vehicle_id", "recorded_at", "telemetry_id")
     order = ["recorded_at", "telemetry_id"]
     bkt = hour_bucket("recorded_at")
     gap = F.lit(gap_seconds * MICROS)
@@ -289,8 +300,12 @@ FROM s GROUP BY vehicle_id, sid
 # ----------------------------------------------------------- status dwell
 def status_dwell_time(spark: SparkSession, src: str, cap_seconds: int = DWELL_CAP_SECONDS) -> DataFrame:
     """Seconds per vehicle, day and status: each ping lasts until the next one (capped), the last 0."""
-    p = distinct_pings(FleetTables(spark, src).telemetry).select(
-        "vehicle_id", "recorded_at", "telemetry_id", norm_code("status").alias("status"))
+    return time_in_status(distinct_pings(FleetTables(spark, src).telemetry), cap_seconds)
+
+
+def time_in_status(pings: DataFrame, cap_seconds: int = DWELL_CAP_SECONDS) -> DataFrame:
+    """Pings and seconds per vehicle, day and status of distinct pings."""
+    p = pings.select("vehicle_id", "recorded_at", "telemetry_id", norm_code("status").alias("status"))
     p = with_neighbor(p, ["vehicle_id"], ["recorded_at", "telemetry_id"], [], hour_bucket("recorded_at"), "next")
     secs = F.coalesce(
         F.least((_micros("next_recorded_at") - _micros("recorded_at")) / F.lit(float(MICROS)), F.lit(float(cap_seconds))),

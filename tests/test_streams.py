@@ -16,6 +16,7 @@ import pytest
 
 from fleet_data import assert_same, data_root, duck_for
 from fleetkit.plans import telemetry as T
+from fleetkit.streaming import activity as A
 from fleetkit.streaming import pings as S
 from fleetkit.streaming.common import run_to_end
 
@@ -148,3 +149,47 @@ def test_geofence_query_over_shuffled_feed(spark, tmp_path):
     actual = S.stream_geofence_entries(spark, src, str(tmp_path)).toPandas()
     expected = duck_for(src).execute(S.GEOFENCE_ENTRIES_SQL).df()
     assert_same(actual, expected, ["telemetry_id", "zone_id"])
+
+
+ACTIVITY = [("time_in_status", T.STATUS_DWELL_TIME_SQL, ["vehicle_id", "day", "status"]),
+            ("idle_sessions", T.IDLE_SESSIONS_SQL, ["vehicle_id", "session_start"]),
+            ("alert_windows", T.ALERTS_SLIDING_WINDOW_SQL, ["vehicle_id", "window_start"])]
+
+
+def _assert_activity(spark, out, con):
+    for table, sql, key in ACTIVITY:
+        expected = con.execute(sql).df()
+        assert len(expected) > 0
+        assert_same(A.activity_table(spark, out, table).toPandas()[expected.columns], expected, key)
+
+
+def test_activity_over_a_shuffled_feed(spark, landing, tmp_path):
+    root, src = landing
+    _assert_activity(spark, _run_in_two_starts(spark, root, A.start_activity, tmp_path), duck_for(src))
+
+
+def _ping(i, vehicle, minute, status="IDLE", day=5, fuel=50.0):
+    """A made-up ping of January 2026."""
+    at = pd.Timestamp(2026, 1, day, tz="UTC") + pd.Timedelta(minutes=minute)
+    return {"telemetry_id": i, "vehicle_id": vehicle, "recorded_at": at, "status": status, "fuel_level_pct": fuel,
+            "engine_temp_c": 80.0, "speed_kmh": 0.0}
+
+
+def test_activity_is_corrected_by_late_pings(spark, tmp_path):
+    """Late pings join sessions over midnight, end what a vehicle's last ping began weeks ago, and may come twice."""
+    batches = [
+        [_ping(1, 1, 1430), _ping(2, 1, 1450), _ping(3, 2, 600, "DRIVING"), _ping(4, 3, 1435, fuel=5.0), _ping(5, 1, 2890)],
+        [_ping(6, 1, 1440), _ping(7, 2, 600, "IDLE", day=25), _ping(2, 1, 1450), _ping(8, 1, 2900)],
+        [_ping(9, 1, -30), _ping(10, 2, 605, "DELIVERING"), _ping(11, 3, 1441, None, fuel=1.0), _ping(12, 1, 2899.5, "DRIVING")],
+        [_ping(13, 1, m, day=5) for m in (0,)] + [_ping(100 + m, 1, m * 9) for m in range(1, 400)],
+    ]
+    con, seen = duck_for(os.path.join(data_root(), "odd")), []
+    for i, rows in enumerate(batches):
+        seen += rows
+        batch = spark.createDataFrame(pd.DataFrame(rows))
+        for _ in range(2 if i == 1 else 1):   # a trigger that failed before it was recorded runs again
+            A.activity_batch(spark, batch, i, str(tmp_path))
+        feed = pd.DataFrame(seen).assign(received_at=pd.Timestamp(2026, 2, 1, tz="UTC"), alert_code=None)
+        con.execute("DROP VIEW IF EXISTS fleet_telemetry")
+        con.register("fleet_telemetry", feed)
+        _assert_activity(spark, str(tmp_path), con)
