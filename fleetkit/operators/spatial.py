@@ -15,6 +15,7 @@ exploded into several cells; the other side gets exactly one cell per row.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,12 +57,13 @@ def within_distance_join(
     build_lat: str = "b_lat",
     distance_col: str = "distance_km",
     cell_deg: float | None = None,
+    on: Sequence[str] = (),
 ) -> DataFrame:
-    """Pairs of ``probe`` × ``build`` rows whose points are within ``radius_km``.
+    """Pairs of ``probe`` × ``build`` rows whose points are within ``radius_km`` and whose ``on`` columns are equal.
 
     Rows with a null coordinate take part in no pair. ``build`` should be the
     side with fewer rows; it is exploded into the cells its circle covers.
-    Column names of the two sides must not clash.
+    Other column names of the two sides must not clash.
     """
     size = cell_deg or max(math.degrees(radius_km / EARTH_RADIUS_KM), 1e-6)
     xs, ys = circle_cells(build_lon, build_lat, radius_km, size)
@@ -77,7 +79,7 @@ def within_distance_join(
     )
     d = haversine_km(probe_lon, probe_lat, build_lon, build_lat)
     return (
-        p.join(b, ["_cx", "_cy"])
+        p.join(b, ["_cx", "_cy", *on])
         .withColumn(distance_col, d)
         .filter(F.col(distance_col) <= F.lit(radius_km))
         .drop("_cx", "_cy")

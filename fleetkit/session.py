@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "fleetkit.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -62,6 +62,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for results that are both written and returned."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder for tables written by jobs: ``fleetkit.warehouse.dir`` if set,
     else a ``warehouse`` folder inside the shared checkpoint folder."""
