@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,16 +135,38 @@ def test_approximate_neighbours_are_true_similarities(spark):
     assert 0.95 <= recall <= 1.0
 
 
-def test_lsh_candidates_are_bounded(spark):
+@pytest.mark.parametrize("routes", [7_000, 200_000])
+def test_recall_stays_as_routes_grow(spark, routes):
+    """Made-up routes around forty depots, a tenth of them without deliveries and so alike, at two sizes."""
+    rng = np.random.default_rng(4)
+    depots = rng.uniform([-88.5, 41.6], [-87.3, 42.2], (40, 2))[rng.integers(0, 40, routes)]
+    stops = np.where(rng.random(routes) < 0.1, 0, rng.integers(1, 9, routes))
+    centre = depots + rng.normal(0, 0.08, (routes, 2)) * (stops[:, None] > 0)
+    spread = np.where(stops > 0, rng.gamma(4, 2, routes), 5.0)
+    frame = pd.DataFrame({"_clon": centre[:, 0], "_clat": centre[:, 1], "depot_lon": depots[:, 0], "depot_lat": depots[:, 1],
+                          "spread_km": spread, "total_distance_km": np.where(stops > 0, spread * rng.uniform(2, 6, routes), 0.0),
+                          "num_stops": stops, "vehicle_id": np.arange(routes)})
+    vecs = spark.createDataFrame(frame).repartition(8).select(
+        F.lit(dt.date(2026, 1, 5)).alias("route_date"), "vehicle_id", O.route_vector().alias("route_vector")).checkpoint()
+    near = V.neighbours(vecs, 5).checkpoint()
+    assert near.count() == 5 * routes
+    assert V.recall(vecs, near, 5, checked=100) >= 0.95
+
+
+def test_cells_compared_in_parts(spark):
+    """Small parts give the same neighbours as whole cells, and probing every cell gives the exact ones."""
     src = os.path.join(data_root(), "odd")
-    vecs = V.route_vectors(spark, src).select("route_date", "vehicle_id", "route_vector")
-    table = vecs.toPandas().set_index(["route_date", "vehicle_id"])["route_vector"]
-    cand = V.lsh_candidates(vecs, tables=2, bits=2, window=3).toPandas()
-    assert len(cand) > 0
-    assert cand.groupby(["route_date", "vehicle_id"]).size().max() <= 2 * 3 * 2
-    sample = cand.head(100)
-    true = [_cos(table[(r.route_date, r.vehicle_id)], table[(r.other_date, r.other_vehicle)]) for r in sample.itertuples()]
-    assert np.allclose(sample["similarity"], true)
+    vecs = V.route_vectors(spark, src).select("route_vector").distinct().limit(300).withColumn("id", F.xxhash64("route_vector"))
+    vecs, rows = vecs.checkpoint(), None
+    centres = V.fit_cells(vecs)
+    for part in (7, 4096):
+        found = V.nearest_fingerprints(vecs, centres, 3, probes=len(centres), part=part).toPandas()
+        found = found.sort_values(["id", "similarity", "other"], ascending=[True, False, True])["similarity"].to_numpy()
+        assert rows is None or np.allclose(rows, found)
+        rows = found
+    table = np.array([r["route_vector"] for r in vecs.orderBy("id").collect()], float)
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    assert np.allclose(rows.reshape(-1, 3), -np.sort(-(table @ table.T), axis=1)[:, :3])
 
 
 def test_alike_routes_have_similar_fingerprints(spark):
