@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def at_clock(day, hour: int, minute: int = 0) -> Column:
 def plus_seconds(ts, seconds) -> Column:
     """Timestamp plus a (fractional) number of seconds, microsecond precision."""
     return F.timestamp_micros(F.unix_micros(_c(ts)) + (_c(seconds).cast("double") * 1_000_000).cast("long"))
+
+
+def utc(moment: dt.datetime) -> dt.datetime:
+    """``moment`` with its time zone, UTC if it has none, so that it means the same wherever the program runs."""
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment.astimezone(dt.timezone.utc)

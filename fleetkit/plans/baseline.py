@@ -21,7 +21,7 @@ from fleetkit.functions.text import norm_code
 from fleetkit.operators.sequence import row_number_bucketed
 from fleetkit.plans.pools import ORDER_POOL_BODY, VEHICLE_POOL_SQL, build_order_pool, build_vehicle_pool
 from fleetkit.plans.sqltext import ORDERS_CTE, hav
-from fleetkit.session import warehouse_dir
+from fleetkit.session import computed, warehouse_dir
 from fleetkit.sources.ingest import ORDER_STATUS_DEFAULT, distinct_orders
 from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite, overwrite_partitions
@@ -121,9 +121,13 @@ def _inputs(spark: SparkSession, src: str) -> tuple[DataFrame, DataFrame, FleetT
     return build_order_pool(t.orders, t.customers), build_vehicle_pool(t.vehicles, t.depots), t
 
 
-def baseline_stops(spark: SparkSession, src: str) -> DataFrame:
+def baseline_stops(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Stop rows of the baseline plan, also written by route type and date; a rerun replaces the dates it covers."""
     pool, vp, _ = _inputs(spark, src)
-    return build_baseline_stops(pool, vp).select(*STOP_COLUMNS)
+    stops = computed(build_baseline_stops(pool, vp).select(*STOP_COLUMNS))
+    overwrite_partitions(stops.withColumn("route_type", F.lit("BASELINE")),
+                         os.path.join(out or warehouse_dir(spark), "route_stops"), ["route_type", "route_date"])
+    return stops
 
 
 def cost_routes(stops: DataFrame, vehicles: DataFrame, speed_kmh: float, start_hour: int, start_minute: int = 0) -> DataFrame:
@@ -151,11 +155,19 @@ ROUTE_COLUMNS = ["route_date", "vehicle_id", "route_start", "route_end", "total_
                  "total_fuel_liters", "fuel_cost", "co2_kg", "num_stops"]
 
 
-def baseline_routes(spark: SparkSession, src: str) -> DataFrame:
+def costed_baseline(spark: SparkSession, src: str) -> DataFrame:
+    """Route headers of the baseline plan."""
     pool, vp, _ = _inputs(spark, src)
     return cost_routes(build_baseline_stops(pool, vp), vp, BASELINE_SPEED_KMH, BASELINE_START_HOUR).select(*ROUTE_COLUMNS)
 
 
+def baseline_routes(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Route headers of the baseline plan, also written by date; a rerun replaces the dates it covers."""
+    routes = computed(costed_baseline(spark, src))
+    overwrite_partitions(routes, os.path.join(out or warehouse_dir(spark), "routes_baseline"), ["route_date"])
+    return routes
+
+
 def summarize_routes(routes: DataFrame) -> DataFrame:
     return routes.groupBy("route_date").agg(
         F.count("*").alias("routes"), F.sum("num_stops").cast("long").alias("stops"),
@@ -164,7 +176,7 @@ def summarize_routes(routes: DataFrame) -> DataFrame:
 
 
 def baseline_summary(spark: SparkSession, src: str) -> DataFrame:
-    return summarize_routes(baseline_routes(spark, src))
+    return summarize_routes(costed_baseline(spark, src))
 
 
 def route_shape(stops: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -215,30 +227,6 @@ def baseline_order_status(spark: SparkSession, src: str, out: str | None = None)
     return status
 
 
-def run_baseline(spark: SparkSession, src: str, out: str | None = None) -> dict[str, DataFrame]:
-    """Build the baseline plan and write stops (by route_type, route_date) and headers (by route_date).
-
-    Only the dates present are replaced, so rerunning a date range is idempotent.
-    """
-    out = out or warehouse_dir(spark)
-    pool, vp, _ = _inputs(spark, src)
-    stops = build_baseline_stops(pool, vp).persist()
-    routes = cost_routes(stops, vp, BASELINE_SPEED_KMH, BASELINE_START_HOUR).select(*ROUTE_COLUMNS)
-    overwrite_partitions(stops.select(*STOP_COLUMNS).withColumn("route_type", F.lit("BASELINE")),
-                         os.path.join(out, "route_stops"), ["route_type", "route_date"])
-    overwrite_partitions(routes, os.path.join(out, "routes_baseline"), ["route_date"])
-    stops.unpersist()
-    return {"stops": stops.select(*STOP_COLUMNS), "routes": routes}
-
-
-def baseline_stops_job(spark: SparkSession, src: str) -> DataFrame:
-    return run_baseline(spark, src)["stops"]
-
-
-def baseline_routes_job(spark: SparkSession, src: str) -> DataFrame:
-    return run_baseline(spark, src)["routes"]
-
-
 # ------------------------------------------------------------------ SQL
 BASELINE_STOPS_BODY = f"""
 pool AS ({VEHICLE_POOL_SQL}),

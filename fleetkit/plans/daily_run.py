@@ -22,6 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetkit.functions.clock import utc
 from fleetkit.plans import changes, documents, optimize, quality, reports, spatial, telemetry
 from fleetkit.session import apply_scale_settings, checkpoint_dir, warehouse_dir
 from fleetkit.sources import ingest
@@ -61,8 +62,8 @@ def daily_steps(spark: SparkSession, src: str, start: dt.date | None, end: dt.da
                 ) -> list[tuple[str, str, str | None, Callable[[], DataFrame]]]:
     """(step, table, date partition column or None, builder) in run order."""
     t = CurrentTables(spark, src)
-    pings = _in_range(t.telemetry, "recorded_at", dt.datetime.combine(start, dt.time()) if start else None,
-                      dt.datetime.combine(end, dt.time.max) if end else None)
+    pings = _in_range(t.telemetry, "recorded_at", utc(dt.datetime.combine(start, dt.time())) if start else None,
+                      utc(dt.datetime.combine(end, dt.time.max)) if end else None)
     plan_box: dict[str, optimize.Plan] = {}
 
     def plan() -> optimize.Plan:

@@ -13,14 +13,17 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkit.functions.geo import in_layer
-from fleetkit.session import warehouse_dir
-from fleetkit.sources.tables import FleetTables
-from fleetkit.sources.writers import overwrite
+from fleetkit.functions.text import norm_code
+from fleetkit.plans.optimize import VECTOR_DIM
+from fleetkit.session import computed, warehouse_dir
+from fleetkit.sources.tables import FleetTables, read_table
+from fleetkit.sources.writers import overwrite, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -107,3 +110,75 @@ SELECT DISTINCT * FROM (
     WHERE location IS NULL OR location.lon IS NULL OR location.lat IS NULL
 )
 """
+
+
+# ------------------------------------------------ declared values and lengths
+#: Columns with the values that the schema lists for them; outer white space and case don't matter.
+LISTED = {
+    "fleet_vehicles": {"vehicle_type": ["HEAVY_TRUCK", "BOX_TRUCK", "ELECTRIC_VAN", "VAN"],
+                       "fuel_type": ["DIESEL", "ELECTRIC", "HYBRID"],
+                       "status": ["AVAILABLE", "IN_ROUTE", "MAINTENANCE", "OFFLINE"]},
+    "fleet_orders": {"status": ["PENDING", "ASSIGNED", "IN_TRANSIT", "DELIVERED", "FAILED"], "priority": ["1", "2", "3"]},
+    "fleet_customers": {"priority": ["1", "2", "3"]},
+    "fleet_telemetry": {"status": ["DRIVING", "IDLE", "DELIVERING", "BREAKDOWN", "REFUELLING"],
+                        "alert_code": ["SPD", "FUEL", "TEMP", "DEVRT"]},
+    "fleet_traffic_zones": {"zone_type": ["CBD", "RESIDENTIAL", "INDUSTRIAL", "HIGHWAY", "AIRPORT"]},
+}
+#: Columns with the number of characters that the schema allows.
+LONGEST = {
+    "fleet_depots": {"depot_name": 100, "address": 250},
+    "fleet_vehicles": {"vehicle_code": 20},
+    "fleet_customers": {"customer_name": 100, "neighborhood": 100, "address": 250, "contact_phone": 20},
+    "fleet_orders": {"order_ref": 30, "delivery_notes": 500},
+    "fleet_traffic_zones": {"zone_name": 100, "zone_notes": 300},
+}
+
+
+def value_violations(rows: DataFrame, table: str) -> DataFrame:
+    """Values of ``table`` that are not listed or too long. All rules are checked in one pass over the rows, and only
+    what breaks one is compared for repeats."""
+    def broken(column: str, rule: str, bad: Column) -> Column:
+        value = F.col(column).cast("string")
+        return F.when(bad, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), value.alias("value")))
+
+    rules = [broken(c, "not_listed", ~norm_code(F.col(c).cast("string")).isin(v)) for c, v in LISTED.get(table, {}).items()]
+    rules += [broken(c, "too_long", F.char_length(c) > n) for c, n in LONGEST.get(table, {}).items()]
+    found = F.explode(F.array_compact(F.array(*rules)))
+    return rows.select(F.lit(table).alias("table_name"), F.col(rows.columns[0]).alias("row_key"), found.alias("v")).select(
+        "table_name", "row_key", "v.*").dropDuplicates(["row_key", "column_name"])
+
+
+def broken_fingerprints(routes: DataFrame) -> DataFrame:
+    """Stored routes whose fingerprint has not exactly as many numbers as it should."""
+    return routes.filter(F.coalesce(F.size("route_vector"), F.lit(-1)) != VECTOR_DIM).select("route_date", "vehicle_id")
+
+
+def declared_value_violations(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
+    """Write and return the values outside the declared lists and lengths; also report stored routes with a fingerprint
+    of the wrong size, where routes have been written."""
+    base, parts = out or warehouse_dir(spark), []
+    for table in sorted(LISTED | LONGEST):
+        parts.append(value_violations(read_table(spark, src, table), table))
+    found = computed(reduce(DataFrame.unionByName, parts))
+    overwrite(found, os.path.join(base, "declared_value_violations", hashlib.sha1(src.encode()).hexdigest()[:10]))
+    if table_exists(routes := os.path.join(base, "routes_optimized")):
+        broken = broken_fingerprints(spark.read.parquet(routes))
+        overwrite(broken, os.path.join(base, "broken_fingerprints"))
+    return found
+
+
+def _declared_values_sql() -> str:
+    def key(table: str) -> str:
+        return {"fleet_telemetry": "telemetry_id", "fleet_traffic_zones": "zone_id"}.get(table, table[6:-1] + "_id")
+
+    def rule(table: str, column: str, name: str, bad: str) -> str:
+        return (f"SELECT DISTINCT '{table}' AS table_name, {key(table)} AS row_key, '{column}' AS column_name, "
+                f"'{name}' AS rule, CAST({column} AS VARCHAR) AS value FROM {table} WHERE {bad}")
+
+    listed = [rule(t, c, "not_listed", f"upper(trim(CAST({c} AS VARCHAR))) NOT IN ({', '.join(map(repr, v))})")
+              for t, columns in LISTED.items() for c, v in columns.items()]
+    long = [rule(t, c, "too_long", f"length({c}) > {n}") for t, columns in LONGEST.items() for c, n in columns.items()]
+    return "\nUNION ALL ".join(listed + long)
+
+
+DECLARED_VALUE_VIOLATIONS_SQL = _declared_values_sql()

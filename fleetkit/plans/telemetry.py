@@ -20,11 +20,13 @@ max/min aggregate makes copies harmless.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetkit.functions.clock import utc
 from fleetkit.functions.geo import haversine_km
 from fleetkit.functions.text import norm_code, plain_number
 from fleetkit.operators.sequence import hour_bucket, row_number_bucketed, with_neighbor
@@ -170,7 +172,7 @@ def status_summary(spark: SparkSession, src: str, since: dt.datetime | None = No
     """Pings, mean speed, mean fuel and device alerts per normalised status since ``since``."""
     tel = FleetTables(spark, src).telemetry
     if since is not None:
-        tel = tel.filter(F.col("recorded_at") >= F.lit(since))
+        tel = tel.filter(F.col("recorded_at") >= F.lit(utc(since)))
     return distinct_pings(tel).groupBy(norm_code("status").alias("status")).agg(
         F.count("*").alias("pings"), F.avg("speed_kmh").alias("avg_speed_kmh"),
         F.avg("fuel_level_pct").alias("avg_fuel_pct"), F.count("alert_code").alias("alerts"))
@@ -465,14 +467,15 @@ WHERE vehicle_id IN (SELECT vehicle_id FROM fleet_vehicles) AND location.lon IS
 
 # --------------------------------------------------------- track window
 def stage_pings_by_day(spark: SparkSession, src: str, path: str) -> str:
-    """Distinct raw pings (columns as given) written as a day-partitioned table at ``path``."""
+    """Distinct raw pings (columns as given) written as a day-partitioned table at ``path``, replacing all it had."""
     p = distinct_pings(FleetTables(spark, src).telemetry).withColumn("day", F.to_date("recorded_at"))
-    overwrite_partitions(p, path, ["day"])
+    overwrite(p, path, ["day"])
     return path
 
 
 def read_track_window(spark: SparkSession, path: str, vehicle_id: int, t0: dt.datetime, t1: dt.datetime) -> DataFrame:
     """One vehicle's pings in [t0, t1) from a day-partitioned ping table; only overlapping days are read."""
+    t0, t1 = utc(t0), utc(t1)
     first_day, last_day = t0.date(), (t1 - dt.timedelta(microseconds=1)).date()
     return (
         spark.read.parquet(path)
@@ -490,22 +493,23 @@ def vehicle_track_window(spark: SparkSession, src: str, vehicle_id: int | None =
     """Pings of one vehicle in [t0, t1) read with day pruning.
 
     Defaults: the smallest vehicle_id of the feed, t0 = midnight UTC of the
-    earliest ping, t1 = t0 + 7 days. ``table`` names an existing
-    day-partitioned ping table; without it the feed is staged first.
+    earliest ping, t1 = t0 + 7 days; times without a zone are UTC. ``table``
+    names an existing day-partitioned ping table; without it the feed is
+    staged first, in a folder of its own for each source.
     """
     if vehicle_id is None or t0 is None:
         tel = FleetTables(spark, src).telemetry
-        row = tel.agg(F.min("vehicle_id").alias("v"), F.min("recorded_at").alias("t")).first()
+        row = tel.agg(F.min("vehicle_id").alias("v"), F.min(F.to_date("recorded_at")).alias("day")).first()
         if row["v"] is None:
             return spark.createDataFrame([], "telemetry_id bigint, recorded_at timestamp, lon double, lat double, "
                                              "speed_kmh double, heading_deg double, fuel_level_pct double, status string")
         vehicle_id = row["v"] if vehicle_id is None else vehicle_id
-        if t0 is None:
-            first = row["t"].astimezone(dt.timezone.utc) if row["t"].tzinfo else row["t"]
-            t0 = dt.datetime(first.year, first.month, first.day)
+        t0 = t0 or dt.datetime.combine(row["day"], dt.time())
     t1 = t1 or t0 + dt.timedelta(days=7)
-    path = table or stage_pings_by_day(spark, src, os.path.join(warehouse_dir(spark), "pings_raw_by_day"))
-    return read_track_window(spark, path, vehicle_id, t0, t1)
+    if table is None:
+        tag = hashlib.sha1(src.encode()).hexdigest()[:10]
+        table = stage_pings_by_day(spark, src, os.path.join(warehouse_dir(spark), "pings_raw_by_day", tag))
+    return read_track_window(spark, table, vehicle_id, t0, t1)
 
 
 VEHICLE_TRACK_WINDOW_SQL = f"""
