@@ -32,12 +32,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetkit.functions.geo import strictly_inside
 from fleetkit.functions.text import norm_code
+from fleetkit.operators.sequence import hour_bucket, with_neighbor
 from fleetkit.operators.spatial import _cell, polygon_cells
 from fleetkit.plans.sqltext import PINGS_CTE, ZONES_CTE, inside
 from fleetkit.plans.telemetry import PING_COLUMNS, PING_FIELDS, classify_alerts, hourly_counts_of, split_pings
@@ -280,26 +281,30 @@ def fence_batch(spark: SparkSession, batch: DataFrame, zones: DataFrame, out: st
     """Add one micro-batch to the located pings, and derive the entries from its earliest day of arrival on.
 
     In a feed that arrives in order that is the last day; a ping read days late brings back the days since. Each
-    vehicle's last ping before them is its state: the zones it was in. A replayed batch changes nothing.
+    vehicle's last ping before them is its state: the zones it was in. It comes from a table of last pings by day, so
+    earlier pings are not read again. A replayed batch changes nothing.
     """
     batch = batch.persist()
     try:
-        first = batch.agg(F.min(F.to_date("received_at"))).first()[0]
-        if first is None:
+        days = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
+        if not days:
             return
+        first = min(days)
         located = pings_with_zone(batch, zones).groupBy("vehicle_id", "telemetry_id", "recorded_at", "received_at").agg(
             F.collect_set("zone_id").alias("zones")).withColumn("day", F.to_date("received_at"))
-        path = os.path.join(out, "located_pings")
+        path, states = os.path.join(out, "located_pings"), os.path.join(out, "last_pings")
         append_new(spark, located, path, ["telemetry_id"], ["day"])
         if not table_exists(path):
             return
-        kept = spark.read.parquet(path)
-        fields = ["received_at", "telemetry_id", "recorded_at", "zones", "day"]
-        before = kept.filter(F.col("day") < F.lit(first)).groupBy("vehicle_id").agg(
-            F.max(F.struct(*fields)).alias("p")).select("vehicle_id", "p.*")
-        since = kept.filter(F.col("day") >= F.lit(first)).select("vehicle_id", *fields)
-        was = F.lag("zones").over(Window.partitionBy("vehicle_id").orderBy("received_at", "telemetry_id"))
-        entries = before.unionByName(since).withColumn("new", F.array_except("zones", F.coalesce(was, F.array().cast(
+        fields = ["received_at", "telemetry_id", "recorded_at", "zones"]
+        since = spark.read.parquet(path).filter(F.col("day") >= F.lit(first)).select("vehicle_id", *fields, "day")
+        last = since.filter(F.col("day").isin(days)).groupBy("vehicle_id", "day").agg(F.max(F.struct(*fields)).alias("p"))
+        overwrite_partitions(last, states, ["day"])
+        before = spark.read.schema(last.schema).parquet(states).filter(F.col("day") < F.lit(first)).groupBy("vehicle_id").agg(
+            F.max(F.struct("p", "day")).alias("s")).select("vehicle_id", "s.p.*", "s.day")
+        placed = with_neighbor(before.unionByName(since), ["vehicle_id"], ["received_at", "telemetry_id"], ["zones"],
+                               hour_bucket("received_at"), "prev")
+        entries = placed.withColumn("new", F.array_except("zones", F.coalesce("prev_zones", F.array().cast(
             "array<bigint>")))).filter(F.col("day") >= F.lit(first))
         # One row without an entry per day replaces the day's former entries where none are left.
         rows = entries.select("telemetry_id", F.explode("new").alias("zone_id"), "vehicle_id",
