@@ -107,6 +107,22 @@ ZONES = T.StructType([
     T.StructField("zone_notes", T.StringType()),
 ])
 
+DISPATCH_STOPS = T.StructType([
+    T.StructField("stop_id", T.LongType()),
+    T.StructField("route_id", T.LongType()),
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("route_date", T.DateType()),
+    T.StructField("stop_sequence", T.IntegerType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("planned_arrival", T.TimestampType()),
+    T.StructField("planned_departure", T.TimestampType()),
+])
+
+PING_STOPS = T.StructType([
+    T.StructField("telemetry_id", T.LongType()),
+    T.StructField("stop_id", T.LongType()),
+])
+
 SCHEMAS = {
     "fleet_depots": DEPOTS,
     "fleet_vehicles": VEHICLES,
@@ -115,6 +131,8 @@ SCHEMAS = {
     "fleet_order_changes": ORDER_CHANGES,
     "fleet_telemetry": TELEMETRY,
     "fleet_traffic_zones": ZONES,
+    "fleet_dispatch_stops": DISPATCH_STOPS,
+    "fleet_ping_stops": PING_STOPS,
 }
 
 
@@ -164,3 +182,11 @@ class FleetTables:
     @property
     def zones(self) -> DataFrame:
         return self._read("fleet_traffic_zones")
+
+    @property
+    def dispatch_stops(self) -> DataFrame:
+        return self._read("fleet_dispatch_stops")
+
+    @property
+    def ping_stops(self) -> DataFrame:
+        return self._read("fleet_ping_stops")

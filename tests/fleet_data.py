@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 FLEET_TABLES = ["fleet_depots", "fleet_vehicles", "fleet_customers", "fleet_orders", "fleet_order_changes",
-                "fleet_telemetry", "fleet_traffic_zones"]
+                "fleet_telemetry", "fleet_traffic_zones", "fleet_dispatch_stops", "fleet_ping_stops"]
 
 
 def data_root() -> str:

@@ -10,8 +10,10 @@ import pytest
 
 from fleet_data import assert_same, data_root, duck_for
 from fleetkit.plans import baseline as B
+from fleetkit.plans import dispatch as D
 from fleetkit.plans import quality as Q
 from fleetkit.plans import telemetry as T
+from fleetkit.plans import traffic
 
 ODD, SMALL = (os.path.join(data_root(), f) for f in ("odd", "sf0.001"))
 
@@ -39,6 +41,20 @@ def test_baseline_tables_after_two_runs(spark, tmp_path):
     assert_same(routes, duck_for(SMALL).execute(B.BASELINE_ROUTES_SQL).df(), ["route_date", "vehicle_id"])
 
 
+def test_stop_visits_after_two_runs(spark, tmp_path):
+    for _ in range(2):
+        returned = D.plan_adherence(spark, ODD, str(tmp_path)).toPandas()
+    written = spark.read.parquet(str(tmp_path / "stop_visits")).select(*returned.columns).toPandas()
+    assert_same(written, returned, ["stop_id"])
+
+
+def test_measured_zones_are_written_whole(spark, tmp_path):
+    measured = {r["zone_id"]: r["avg_speed_kmh"] for r in traffic.zone_speed_calibration(spark, ODD, str(tmp_path)).collect()}
+    written = spark.read.parquet(str(tmp_path / "zones_measured"))
+    assert set(written.columns) == set(spark.read.parquet(os.path.join(ODD, "fleet_traffic_zones.parquet")).columns)
+    assert {r["zone_id"]: r["avg_speed_kmh"] for r in written.collect()} == measured
+
+
 def test_track_windows_of_two_sources(spark, chicago):
     """Neither the pings of the other source nor the program's time zone change a window."""
     for src in (ODD, SMALL, ODD):
