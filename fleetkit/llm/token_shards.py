@@ -1,17 +1,19 @@
 """Token sequences in training order, in shards of records with a fixed stride.
 
-Documents become token ids, cut into sequences of ``LENGTH``. Each sequence has a number, and a keyed Feistel network
-permutes the numbers: it is a bijection on the next even power of two, and walking its cycle until a number below the
-count comes up makes it one on the sequences. That number is the sequence's slot in training order. Nothing has to be
-sorted to draw it, and any slot can be computed again from the key.
+Documents become token ids, cut into sequences of ``LENGTH``. Sequences are numbered in order of their documents' keys, so
+a rerun on another cluster or over other files numbers them alike. A keyed Feistel network permutes the numbers: it is a
+bijection on the next even power of two, and walking its cycle until a number below the count comes up makes it one on
+the sequences. That number is the sequence's slot in training order, and can be computed again from the key.
 
-Shard ``s`` holds the slots from ``s * SHARD_SEQUENCES`` on, in order, and each record takes the same number of bytes, so
-a reader that stopped at a slot knows the shard and the offset to go on from.
+Shard ``s`` holds the slots from ``s * SHARD_SEQUENCES`` on, in order, and each record has the same number of tokens, so a
+reader that stopped at a slot knows the shard and the record to go on from.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,15 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetkit.llm.tables import numbered, read, staged
+from fleetkit.llm.tables import fresh, numbered, read, staged
+from fleetkit.session import warehouse_dir
 
 LENGTH = 1024
-SHARD_SEQUENCES = 4096
+SHARD_SEQUENCES = 1 << 16   # 128 MB
 ROUNDS = 6
 KEY = 0x5DEECE66D
 END = 50_256                # free in the vocabulary: ends a document and fills its last sequence
 VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 1 << 16             # characters encoded at once
 
 
@@ -58,9 +60,10 @@ def _encoding(ranks: str):
     import base64
 
     import tiktoken
+    from tiktoken_ext.openai_public import r50k_pat_str
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=r50k_pat_str, mergeable_ranks=table, special_tokens={})
 
 
 def _pieces(text: str) -> Iterator[str]:
@@ -75,6 +78,14 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[low:]
 
 
+def in_key_order(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keys and texts sorted over all partitions, so that rows numbered in this order have the same numbers however the
+    table's files are cut. Rows with equal keys are ordered by a hash of their texts."""
+    rows = docs.select(F.col(key), F.col(text), F.xxhash64(text).alias(tie := fresh("tie")))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(parts, key, tie).sortWithinPartitions(key, tie).drop(tie)
+
+
 def token_sequences(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", length: int = LENGTH
                     ) -> DataFrame:
     """(key, part, tokens, n_tokens): the sequences of every row, ``tokens`` as unsigned 16-bit little-endian numbers.
@@ -88,8 +99,10 @@ def token_sequences(docs: DataFrame, ranks_file: str, key: str = "doc_id", text:
         encoding = _encoding(ranks.value)
         for batch in batches:
             for row, text in enumerate(batch.column(1)):
-                ids = [encoding.encode_ordinary(p) for p in _pieces(text.as_py() or "")]
-                tokens = np.concatenate([np.array(i, "<u2") for i in [*ids, [END]]])
+                tokens = array("H")   # filled from lists several times faster than a numpy array
+                for piece in _pieces(text.as_py() or ""):
+                    tokens.extend(encoding.encode_ordinary(piece))
+                tokens.append(END)
                 parts = -(-len(tokens) // length)
                 filled = np.full(parts * length, END, "<u2")
                 filled[: len(tokens)] = tokens
@@ -104,7 +117,7 @@ def token_sequences(docs: DataFrame, ranks_file: str, key: str = "doc_id", text:
 
 
 def training_order(sequences: DataFrame, key: int = KEY, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Adds ``slot``, ``shard`` and ``offset`` (the record's place in its shard in bytes), in order of the slots."""
+    """Adds ``slot``, ``shard`` and ``record`` (the place in the shard) to sequences, which are numbered as they come."""
     rows = numbered(staged(sequences), "number")
     count = rows.count()
 
@@ -112,15 +125,13 @@ def training_order(sequences: DataFrame, key: int = KEY, shard_sequences: int =
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), count, key))
 
-    placed = rows.withColumn("slot", slot("number")).drop("number").withColumns({
-        "shard": F.floor(F.col("slot") / shard_sequences).cast("int"),
-        "offset": F.pmod("slot", F.lit(shard_sequences)) * F.octet_length("tokens")})
-    return placed.repartitionByRange("slot").sortWithinPartitions("slot")
+    return rows.withColumn("slot", slot("number")).drop("number").withColumns({
+        "shard": F.floor(F.col("slot") / shard_sequences).cast("int"), "record": F.pmod("slot", F.lit(shard_sequences)).cast("int")})
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
+def write_shards(placed: DataFrame, path: str) -> None:
     """A folder for each shard at ``path``, its records in order of their slots."""
-    ordered.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def read_from(spark: SparkSession, path: str, slot: int, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
@@ -129,9 +140,15 @@ def read_from(spark: SparkSession, path: str, slot: int, shard_sequences: int =
     return rows.repartitionByRange("slot").sortWithinPartitions("slot")
 
 
-def binary_sequences(docs: DataFrame) -> DataFrame:
-    """The documents' token sequences in training order, with the public byte-level vocabulary."""
-    return training_order(token_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
+def binary_sequences(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Writes the documents' token sequences as shards in training order, and returns what the shards hold.
+
+    ``path`` must not exist yet; by default it is a new folder in the warehouse. :func:`read_from` goes on from any slot."""
+    spark = docs.sparkSession
+    path = path or f"{warehouse_dir(spark)}/training-order-{uuid.uuid4().hex}"
+    sequences = token_sequences(in_key_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    write_shards(placed := training_order(sequences), path)
+    return spark.read.schema(placed.schema).parquet(path)
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetkit.llm import token_shards as S
 
@@ -29,7 +30,7 @@ def test_round_trip(spark, documents, tmp_path, monkeypatch):
     S.write_shards(ordered, str(tmp_path / "shards"))
     rows = S.read_from(spark, str(tmp_path / "shards"), 0, 10).collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
-    assert all(len(r.tokens) == 128 and (r.shard, r.offset) == (r.slot // 10, r.slot % 10 * 128) for r in rows)
+    assert all(len(r.tokens) == 128 and (r.shard, r.record) == (r.slot // 10, r.slot % 10) for r in rows)
     encoding, parts = S._encoding(open(FILE).read()), defaultdict(dict)
     for r in rows:
         parts[r.doc_id][r.part] = np.frombuffer(r.tokens, "<u2")[: r.n_tokens].tolist()
@@ -48,5 +49,19 @@ def test_pieces_encode_alike(monkeypatch):
     assert [t for p in pieces for t in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_slots_do_not_follow_the_files(spark, documents, tmp_path):
+    """Other partitions and another order of the rows change no slot, and reading can go on from any."""
+    docs = documents([None, "", "same", "same"] + [f"text {i} " * (i * 40) for i in range(60)])
+    docs = docs.unionByName(docs.filter("doc_id = 7").withColumn("text", F.lit("another text with this key")))
+    rows = []
+    for n, layout in enumerate((docs.coalesce(1), docs.repartition(7, "text"), docs.orderBy(F.desc("doc_id")))):
+        returned = S.binary_sequences(layout, path := str(tmp_path / str(n)))
+        rows.append(sorted((r.slot, r.doc_id, r.part, bytes(r.tokens)) for r in returned.collect()))
+    assert rows[0] == rows[1] == rows[2]
+    assert [r[0] for r in rows[0]] == list(range(len(rows[0])))
+    rest = S.read_from(spark, path, 30).collect()
+    assert [(r.slot, r.doc_id, r.part, bytes(r.tokens)) for r in rest] == rows[0][30:]
+
+
 def test_empty_table(documents):
     assert S.training_order(S.token_sequences(documents(["a"]).filter("false"), FILE)).count() == 0
