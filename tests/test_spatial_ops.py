@@ -4,9 +4,11 @@ inside their extent and far from all of them (0/0, swapped coordinates)."""
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetkit.operators.spatial import k_nearest
 
@@ -41,3 +43,39 @@ def test_k_nearest_single_site(spark):
     pdf = spark.createDataFrame([(1, -87.6, 41.8), (2, 0.0, 0.0)], "pid long, lon double, lat double")
     got = k_nearest(pdf, ["pid"], sdf, "site_id", k=3).toPandas()
     assert sorted(got["pid"]) == [1, 2] and set(got["site_id"]) == {7} and set(got["rank"]) == {1}
+
+
+def _made_up_sites(n):
+    """Sites as dense as one spot in a thin countryside, some at the same place, some on both sides of 180 degrees."""
+    rng = np.random.default_rng(8)
+    lon = np.concatenate([rng.normal(-87.6, 1e-4, n // 2), rng.uniform(-88.5, -87.3, n // 2 - 60), np.full(40, -87.9),
+                          rng.uniform(179.5, 180, 10), rng.uniform(-180, -179.5, 10)])
+    lat = np.concatenate([rng.normal(41.8, 1e-4, n // 2), rng.uniform(41.6, 42.2, n // 2 - 60), np.full(40, 41.9),
+                          rng.uniform(-1, 1, 20)])
+    return lon, lat
+
+
+@pytest.mark.parametrize("k", [1, 3, 20])
+def test_k_nearest_in_uneven_density(spark, k):
+    s_lon, s_lat = _made_up_sites(1200)
+    rng = np.random.default_rng(9)
+    lon = np.concatenate([rng.uniform(-88.5, -87.3, 150), rng.normal(-87.6, 1e-4, 50), [-87.9, 180.0, -179.9, 0.0, 41.9]])
+    lat = np.concatenate([rng.uniform(41.6, 42.2, 150), rng.normal(41.8, 1e-4, 50), [41.9, 0.0, 0.5, 0.0, -87.7]])
+    sdf = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(zip(s_lon, s_lat))], "site_id long, s_lon double, s_lat double")
+    pdf = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(zip(lon, lat))], "pid long, lon double, lat double")
+    got = {(r.pid, r.rank): (r.site_id, r.distance_km) for r in k_nearest(pdf, ["pid"], sdf, "site_id", k=k).collect()}
+    assert len(got) == k * len(lon)
+    for pid, (x, y) in enumerate(zip(lon, lat)):
+        want = sorted((_km(x, y, sx, sy), i) for i, (sx, sy) in enumerate(zip(s_lon, s_lat)))[:k]
+        assert np.allclose([got[pid, r + 1][1] for r in range(k)], [km for km, _ in want], atol=1e-7), pid
+        if pid == 200:   # all at the same place: the smaller keys
+            assert [got[pid, r + 1][0] for r in range(k)] == [i for _, i in want]
+
+
+def test_k_nearest_of_many_far_points_is_quick(spark):
+    """A point far from all sites costs about what any other does: weighing summaries of all sites took minutes here."""
+    sdf = spark.range(1600).selectExpr("id AS site_id", "-88.5 + id % 40 / 34 AS s_lon", "41.6 + id div 40 / 67 AS s_lat")
+    far = spark.range(4000).selectExpr("id AS pid", "41.5 + id / 5000 AS lon", "-88.0 + id / 9000 AS lat")
+    start = time.monotonic()
+    assert k_nearest(far, ["pid"], sdf, "site_id", k=1).agg(F.sum("rank")).first()[0] == 4000
+    assert time.monotonic() - start < 60
