@@ -6,19 +6,25 @@ broken vehicle leaves behind, the nearest vehicle that could take them over.
 
 from __future__ import annotations
 
+import math
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetkit.functions.geo import haversine_km
 from fleetkit.functions.text import norm_code
+from fleetkit.operators.sequence import hour_bucket, with_neighbor
+from fleetkit.operators.spatial import _cell, clear_km
 from fleetkit.plans.sqltext import hav
 from fleetkit.session import computed, warehouse_dir
 from fleetkit.sources.tables import FleetTables
 from fleetkit.sources.writers import overwrite_partitions
 
 SEEN_WITHIN_MIN = 60   # a vehicle not heard of for longer can't be sent to help
+PINGS_PER_CELL = 8       # an hour, in the smallest cells that a breakdown searches for help
+FEW_BREAKDOWNS = 5_000   # so many are sent to the pings rather than both being shuffled
 
 
 def stop_visits(stops: DataFrame, links: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -62,10 +68,6 @@ visits AS (
 PLAN_ADHERENCE_SQL = f"WITH {STOP_VISITS_BODY}\nSELECT * FROM visits"
 
 
-def _minute(ts) -> F.Column:
-    return F.date_trunc("minute", ts)
-
-
 def breakdowns(pings: DataFrame) -> DataFrame:
     """(vehicle_id, route_date, broken_at, b_lon, b_lat): each vehicle's first breakdown of each UTC day."""
     first = F.min(F.struct("recorded_at", "telemetry_id", "lon", "lat")).alias("b")
@@ -73,27 +75,55 @@ def breakdowns(pings: DataFrame) -> DataFrame:
         "vehicle_id", "route_date", F.col("b.recorded_at").alias("broken_at"), F.col("b.lon").alias("b_lon"), F.col("b.lat").alias("b_lat"))
 
 
+def standing(pings: DataFrame) -> DataFrame:
+    """Where and from when each vehicle stood ready: its pings, each with the time of the next, by hour.
+
+    Of pings sent twice or at the same time only the last is kept, and none that says BREAKDOWN."""
+    order = ["recorded_at", "telemetry_id"]
+    return with_neighbor(pings, ["helper"], order, [], hour_bucket("recorded_at")).filter(
+        "NOT broken AND (next_recorded_at IS NULL OR next_recorded_at > recorded_at)").select(
+        "helper", "recorded_at", "next_recorded_at", "lon", "lat", hour_bucket("recorded_at").alias("hour"))
+
+
 def nearest_helpers(broken: DataFrame, pings: DataFrame, vehicles: DataFrame, seen_within_min: int = SEEN_WITHIN_MIN) -> DataFrame:
     """(vehicle_id, route_date, rescue_vehicle_id, distance_km) for the breakdowns that some other vehicle can reach.
 
-    A breakdown needs every vehicle's latest ping before it. Pings are folded to the last of each vehicle and minute, which
-    answers for all whole minutes before the breakdown; only its own minute is looked up in single pings. So a vehicle
-    that sends many pings a second meets a breakdown no more often than once a minute."""
+    A breakdown looks for help in the grid cells around it, which hold a few pings an hour. Where the nearest vehicle
+    found could be beaten by one outside them, it looks again in larger cells, and at last everywhere. So the fleet's size
+    doesn't change how many vehicles a breakdown meets."""
     key = ["vehicle_id", "route_date"]
-    fleet = vehicles.select("vehicle_id").distinct()
-    at = F.struct("recorded_at", "telemetry_id", "lon", "lat", "broken")
-    seen = pings.join(fleet, "vehicle_id", "left_semi").select(F.col("vehicle_id").alias("helper"), at.alias("at"))
-    by_minute = seen.groupBy("helper", _minute("at.recorded_at").alias("minute")).agg(F.max("at").alias("at"))
+    fleet = vehicles.select(F.col("vehicle_id").alias("helper")).distinct()
+    ready = computed(standing(pings.withColumnRenamed("vehicle_id", "helper").join(fleet, "helper", "left_semi")))
+    span = ready.agg(F.count("*").alias("n"), F.approx_count_distinct("hour").alias("hours"), *[
+        F.percentile_approx(c, [0.05, 0.95]).alias(c) for c in ("lon", "lat")]).first()
     since = F.col("broken_at") - F.make_dt_interval(mins=F.lit(seen_within_min))
-    minutes = F.sequence(_minute(since), _minute("broken_at") - F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 MINUTE"))
-    before = broken.withColumn("minute", F.explode(minutes)).join(by_minute, "minute")
-    same = broken.withColumn("minute", _minute("broken_at")).join(seen.withColumn("minute", _minute("at.recorded_at")), "minute")
-    latest = before.unionByName(same).filter(
-        (F.col("helper") != F.col("vehicle_id")) & F.col("at.recorded_at").between(since, F.col("broken_at"))).groupBy(
-        *key, "b_lon", "b_lat", "helper").agg(F.max("at").alias("at"))
-    km = haversine_km("b_lon", "b_lat", "at.lon", "at.lat").alias("km")
-    return latest.filter("NOT at.broken").groupBy(*key).agg(F.min(F.struct(km, "helper")).alias("near")).select(
-        *key, F.col("near.helper").alias("rescue_vehicle_id"), F.col("near.km").alias("distance_km"))
+    pending = broken.withColumn("since", since)
+    found = [broken.sparkSession.createDataFrame([], "vehicle_id long, route_date date, rescue_vehicle_id long, distance_km double")]
+    if not span["n"]:
+        return found[0]
+    width, height = (max(span[c][1] - span[c][0], 1e-4) for c in ("lon", "lat"))
+    cell = max(math.sqrt(width * height * PINGS_PER_CELL * span["hours"] / span["n"]), 1e-4)
+    km = haversine_km("b_lon", "b_lat", "lon", "lat").alias("km")
+    while left := pending.count():
+        everywhere = cell >= min(max(width, height), 45.0)
+        hours = F.sequence(hour_bucket("since"), hour_bucket("broken_at"))
+        looking, there, on = pending.withColumn("hour", F.explode(hours)), ready, ["hour"]
+        if not everywhere:
+            for c, at, b_at in (("cx", "lon", "b_lon"), ("cy", "lat", "b_lat")):
+                around = F.sequence(_cell(b_at, cell) - 1, _cell(b_at, cell) + 1)
+                looking, there, on = looking.withColumn(c, F.explode(around)), there.withColumn(c, _cell(at, cell)), [*on, c]
+        met = there.join(F.broadcast(looking) if left <= FEW_BREAKDOWNS else looking, on).filter(
+            (F.col("helper") != F.col("vehicle_id")) & F.col("recorded_at").between(F.col("since"), F.col("broken_at"))
+            & (F.col("next_recorded_at").isNull() | (F.col("next_recorded_at") > F.col("broken_at"))))
+        near = met.groupBy(*key, "b_lon", "b_lat").agg(F.min(F.struct(km, "helper")).alias("near"))
+        sure = F.lit(True) if everywhere else F.col("near.km") < clear_km("b_lon", "b_lat", cell)
+        found.append(computed(near.filter(sure).select(
+            *key, F.col("near.helper").alias("rescue_vehicle_id"), F.col("near.km").alias("distance_km"))))
+        if everywhere:
+            break
+        pending = computed(pending.join(found[-1], key, "left_anti"))
+        cell *= 4
+    return reduce(DataFrame.unionByName, found)
 
 
 def stops_to_rescue(visits: DataFrame, telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -102,7 +132,7 @@ def stops_to_rescue(visits: DataFrame, telemetry: DataFrame, vehicles: DataFrame
         "telemetry_id", "vehicle_id", "recorded_at", F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat"),
         F.coalesce(norm_code("status") == "BREAKDOWN", F.lit(False)).alias("broken")).filter("lon IS NOT NULL AND lat IS NOT NULL")
     key = ["vehicle_id", "route_date"]
-    left = visits.join(breakdowns(pings), key).filter("actual_arrival IS NULL OR actual_arrival > broken_at")
+    left = computed(visits.join(breakdowns(pings), key).filter("actual_arrival IS NULL OR actual_arrival > broken_at"))
     broken = computed(left.select(*key, "broken_at", "b_lon", "b_lat").distinct())
     return left.join(nearest_helpers(broken, pings, vehicles), key, "left").select(
         "stop_id", "route_id", "order_id", "vehicle_id", "broken_at", "rescue_vehicle_id", "distance_km")
