@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,24 @@ def staged(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """What is built and computed within leaves no shuffle files: Spark removes them as soon as each action has ended.
+
+    For large steps whose results are written or staged. By default the files stay until the driver's memory is cleaned.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def fresh(prefix: str) -> str:
     """A column name that no input column has."""
     return f"_{prefix}_{uuid.uuid4().hex[:12]}"

@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetkit.llm.tables import fresh, numbered, read, staged
+from fleetkit.llm.tables import fresh, numbered, read, short_lived_shuffles, staged
 from fleetkit.session import warehouse_dir
 
 LENGTH = 1024
 SHARD_SEQUENCES = 1 << 16   # 128 MB
+TURNS = 2                   # shards are written in so many turns
 ROUNDS = 6
 KEY = 0x5DEECE66D
 END = 50_256                # free in the vocabulary: ends a document and fills its last sequence
@@ -130,8 +131,16 @@ def training_order(sequences: DataFrame, key: int = KEY, shard_sequences: int =
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """A folder for each shard at ``path``, its records in order of their slots."""
-    placed.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """A folder for each shard at ``path``, its records in order of their slots.
+
+    Every other shard is written first and then the rest, so that only half of the sequences are in a shuffle at once.
+    """
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for turn in range(TURNS):
+        part = placed.filter(F.col("shard") % TURNS == turn)
+        part = part.repartitionById(parts, F.floor(F.col("shard") / TURNS).cast("int"))   # dealt out evenly
+        part.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(
+            path, mode="append" if turn else "error", compression="zstd")
 
 
 def read_from(spark: SparkSession, path: str, slot: int, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
@@ -146,8 +155,9 @@ def binary_sequences(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``path`` must not exist yet; by default it is a new folder in the warehouse. :func:`read_from` goes on from any slot."""
     spark = docs.sparkSession
     path = path or f"{warehouse_dir(spark)}/training-order-{uuid.uuid4().hex}"
-    sequences = token_sequences(in_key_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    write_shards(placed := training_order(sequences), path)
+    with short_lived_shuffles(spark):
+        sequences = token_sequences(in_key_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        write_shards(placed := training_order(sequences), path)
     return spark.read.schema(placed.schema).parquet(path)
 
 

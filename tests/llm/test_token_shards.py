@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,5 +64,14 @@ def test_slots_do_not_follow_the_files(spark, documents, tmp_path):
     assert [(r.slot, r.doc_id, r.part, bytes(r.tokens)) for r in rest] == rows[0][30:]
 
 
+def test_no_shuffle_files_stay(spark, documents, tmp_path):
+    """The texts' and the sequences' shuffles would otherwise lie on disk together with the shards."""
+    folders = [Path(str(f)) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+    shuffled = lambda: {f.name for folder in folders for f in folder.rglob("shuffle_*.data")}
+    docs, before = documents([f"text {i} " * 50 for i in range(40)]).localCheckpoint(), shuffled()
+    S.binary_sequences(docs, str(tmp_path / "shards"))
+    assert not shuffled() - before
+
+
 def test_empty_table(documents):
     assert S.training_order(S.token_sequences(documents(["a"]).filter("false"), FILE)).count() == 0
